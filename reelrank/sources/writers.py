@@ -108,9 +108,16 @@ def export_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+# Marker the CSV parser substitutes for an unquoted empty field on read. An
+# unquoted empty field is a NULL (the writer's default), while a quoted empty
+# field ("") stays an empty string; with Spark's default the two collapse.
+_CSV_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV folder written by ``export_csv`` (or any quoted CSV file)."""
+    """Read a CSV folder written by ``export_csv``: NULL and '' stay distinct."""
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("nullValue", _CSV_NULL_MARKER)
             .option("multiLine", "true").option("mode", "PERMISSIVE").csv(path))
 
 
