@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -64,7 +65,7 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
