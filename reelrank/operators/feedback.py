@@ -66,27 +66,48 @@ def pair_event_summary(events: DataFrame) -> DataFrame:
         F.max_by("rating", "seq").alias("last_rating"))
 
 
-def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two pair summaries (state so far and a new batch)."""
-    both = a.unionByName(b)
-    return both.groupBy(*PAIR).agg(
-        F.min("first_add_seq").alias("first_add_seq"),
-        F.max("last_seq").alias("last_seq"),
-        F.max_by("last_rating", "last_seq").alias("last_rating"))
+def initial_state(base: DataFrame) -> DataFrame:
+    """Pair state before any event: the base store's pairs."""
+    return base.select(*PAIR, F.lit(True).alias("in_base"), F.col("rating").alias("base_rating"),
+                       F.lit(None).cast("bigint").alias("first_add_seq"),
+                       F.lit(None).cast("bigint").alias("last_seq"),
+                       F.lit(None).cast("float").alias("last_rating"))
 
 
-def store_from_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
-    """Final store given the base store and the pair summary of all events."""
-    joined = (base.withColumn("in_base", F.lit(True)).withColumnRenamed("rating", "base_rating")
-              .join(summary, PAIR, "full"))
-    present = F.coalesce("in_base", F.lit(False)) | F.col("first_add_seq").isNotNull()
-    return (joined.where(present)
-            .select(*PAIR, F.coalesce("last_rating", "base_rating").cast("float").alias("rating")))
+def merge_state(state: DataFrame, summary: DataFrame) -> DataFrame:
+    """Fold a pair summary of new events into the pair state.
+
+    min/max merges are idempotent and commutative: replaying a batch or
+    receiving events out of order leaves the same state.
+    """
+    s = summary.select(*PAIR, F.col("first_add_seq").alias("n_add"), F.col("last_seq").alias("n_seq"),
+                       F.col("last_rating").alias("n_rating"))
+    j = state.join(s, PAIR, "full")
+    newer = F.col("n_seq").isNotNull() & (F.col("last_seq").isNull() | (F.col("n_seq") > F.col("last_seq")))
+    return j.select(
+        *PAIR,
+        F.coalesce("in_base", F.lit(False)).alias("in_base"),
+        "base_rating",
+        F.least("first_add_seq", "n_add").alias("first_add_seq"),
+        F.greatest("last_seq", "n_seq").alias("last_seq"),
+        F.when(newer, F.col("n_rating")).otherwise(F.col("last_rating")).cast("float").alias("last_rating"))
+
+
+def store_from_state(state: DataFrame) -> DataFrame:
+    """The rating store a pair state describes: present pairs, current rating."""
+    present = F.col("in_base") | F.col("first_add_seq").isNotNull()
+    return state.where(present).select(
+        *PAIR, F.coalesce("last_rating", "base_rating").cast("float").alias("rating"))
+
+
+def state_after(app_ratings: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Pair state after every valid event of ``parsed``."""
+    return merge_state(initial_state(base_store(app_ratings)), pair_event_summary(valid_events(parsed)))
 
 
 def apply_events(app_ratings: DataFrame, parsed: DataFrame) -> DataFrame:
     """The store after applying every valid event in seq order."""
-    return store_from_summary(base_store(app_ratings), pair_event_summary(valid_events(parsed)))
+    return store_from_state(state_after(app_ratings, parsed))
 
 
 def classify_rating_changes(app_ratings: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -211,23 +232,21 @@ def colliding_user_ids(app_users: DataFrame) -> DataFrame:
     return shared.join(emails, "user_id")
 
 
-def onboarding_gate(base: DataFrame, summary: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
-    """When each user first held ``minimum`` pairs, from the pair summary.
+def onboarding_gate(state: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
+    """When each user first held ``minimum`` pairs, from the pair state.
 
     A user's pair count only grows when a pair is inserted, at its first add
     seq. With b base pairs (b < minimum) the gate opens at the
     (minimum - b)-th smallest insert seq among non-base pairs; NULL when the
-    base already held enough or the user never gets there.
+    base already held enough or the user never gets there. The per-user
+    ``row_number() <= minimum`` limit is applied before the shuffle.
     """
-    pairs = (base.select(*PAIR, F.lit(True).alias("in_base"))
-             .join(summary.select(*PAIR, "first_add_seq"), PAIR, "full"))
-    in_base = F.coalesce("in_base", F.lit(False))
-    present = in_base | F.col("first_add_seq").isNotNull()
-    per_user = pairs.groupBy("user_id").agg(
+    present = F.col("in_base") | F.col("first_add_seq").isNotNull()
+    per_user = state.groupBy("user_id").agg(
         F.sum(present.cast("long")).alias("n_rated"),
-        F.sum(in_base.cast("long")).alias("n_base"))
+        F.sum(F.col("in_base").cast("long")).alias("n_base"))
     w = Window.partitionBy("user_id").orderBy("first_add_seq", "movie_id")
-    inserts = (pairs.where(~in_base & F.col("first_add_seq").isNotNull())
+    inserts = (state.where(~F.col("in_base") & F.col("first_add_seq").isNotNull())
                .withColumn("k", F.row_number().over(w)).where(F.col("k") <= minimum))
     gate = (inserts.join(per_user.select("user_id", "n_base"), "user_id")
             .where(F.col("k") == F.lit(minimum) - F.col("n_base"))
@@ -235,9 +254,3 @@ def onboarding_gate(base: DataFrame, summary: DataFrame, minimum: int = MIN_RATI
     return (per_user.join(gate, "user_id", "left")
             .select("user_id", F.col("n_rated").cast("bigint").alias("n_rated"),
                     (F.col("n_rated") >= minimum).alias("passed"), "gate_seq"))
-
-
-def onboarding_users(app_ratings: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Users with a pair in the base store or a valid event."""
-    return (app_ratings.select("user_id")
-            .unionByName(valid_events(parsed).select("user_id")).distinct())
