@@ -7,6 +7,8 @@ machine-local folder on its own: callers (or tests) set that setting.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -38,10 +40,19 @@ def build_session(app_name: str = "reelrank", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; raises when unset."""
+    """The shared folder: ``spark.checkpoint.dir``, else the context's
+    checkpoint folder set with ``setCheckpointDir``; raises when neither is."""
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext._jsc.sc().conf().get(CHECKPOINT_CONF, "")
+    if not path:
+        path = spark.sparkContext.getCheckpointDir() or ""
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session with no shared folder configured: every
+        # task runs on this machine, so a scratch folder serves.
+        path = tempfile.mkdtemp(prefix="reelrank-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; jobs write their tables and "
