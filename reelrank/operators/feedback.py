@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.events import payload_movie_id, payload_rating
+from reelrank.functions.events import parse_payload, payload_movie_id, payload_rating
 from reelrank.operators.ordinal import with_ordinal
 
 PAIR = ["user_id", "movie_id"]
@@ -31,13 +31,15 @@ MIN_RATINGS = 5
 def parse_rating_events(raw: DataFrame) -> DataFrame:
     """One typed row per distinct seq, with ``valid`` for applicable events.
 
-    Redelivered copies share a seq and are identical, so one is kept.
+    Redelivered copies share a seq and are identical, so whole-row
+    ``distinct`` keeps one; it is a hash aggregate that collapses copies
+    map-side before the shuffle.
     valid = a user, op add or update, and a parsed movie and rating.
     """
-    events = raw.dropDuplicates(["seq"])
+    events = raw.distinct().withColumn("_v", parse_payload("payload"))
     typed = events.select("seq", "user_id", "op",
-                          payload_movie_id("payload").alias("movie_id"),
-                          payload_rating("payload").alias("rating"),
+                          payload_movie_id(F.col("_v")).alias("movie_id"),
+                          payload_rating(F.col("_v")).alias("rating"),
                           "event_ts")
     valid = (F.col("user_id").isNotNull() & F.col("op").isin("add", "update")
              & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())

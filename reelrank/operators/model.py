@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from reelrank.session import ensure_checkpoint_dir
 
-# About this many ratings per ALS block; small inputs still get 2 blocks.
-RATINGS_PER_BLOCK = 2_000_000
+# At least this many ratings per ALS block; small inputs still get 2 blocks.
+RATINGS_PER_BLOCK = 50_000
 MAX_BLOCKS = 2000
 
 
@@ -46,9 +46,10 @@ GRID_REG_PARAMS = (0.10, 0.12, 0.14, 0.16)
 GRID_MAX_ITERS = (4, 6, 8)
 
 
-def blocks_for(n_ratings: int) -> int:
-    """ALS user/item block count for a training set of ``n_ratings`` rows."""
-    return max(2, min(MAX_BLOCKS, n_ratings // RATINGS_PER_BLOCK + 2))
+def blocks_for(n_ratings: int, parallelism: int) -> int:
+    """ALS user/item block count: one per core, unless the data is so small
+    that per-block overhead dominates (fewer than RATINGS_PER_BLOCK each)."""
+    return max(2, min(MAX_BLOCKS, parallelism, n_ratings // RATINGS_PER_BLOCK))
 
 
 def als_estimator(preset: AlsPreset) -> ALS:
@@ -80,7 +81,8 @@ def train_als(ratings: DataFrame, preset: AlsPreset) -> ALSModel:
     data = als_input(ratings).persist()
     try:
         if preset.blocks is None:
-            preset = preset.with_blocks(blocks_for(data.count()))
+            parallelism = ratings.sparkSession.sparkContext.defaultParallelism
+            preset = preset.with_blocks(blocks_for(data.count(), parallelism))
         return als_estimator(preset).fit(data)
     finally:
         data.unpersist()
