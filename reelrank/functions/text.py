@@ -66,3 +66,13 @@ def title_id_in_url(c: str | Column) -> Column:
 def last_candidate_url(srcset: str | Column) -> Column:
     """Second-last space-separated token of a srcset: the largest image URL."""
     return F.try_element_at(F.split(_col(srcset), " "), F.lit(-2))
+
+
+def json_record(*cols: str) -> Column:
+    """The named columns as one self-describing JSON object per row."""
+    return F.to_json(F.struct(*[F.col(c) for c in cols]))
+
+
+def from_json_record(c: str | Column, schema: str) -> Column:
+    """Inverse of ``json_record``: JSON object text back to a struct."""
+    return F.from_json(_col(c), schema)

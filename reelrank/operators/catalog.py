@@ -38,6 +38,33 @@ def latest_title_meta(meta: DataFrame) -> DataFrame:
     return latest.select("imdb_id", *[F.col(f"r.{c}").alias(c) for c in fields], "runs")
 
 
+def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Remove rows with a NULL (or NaN) in any listed column.
+
+    Empty strings and empty arrays are values, so they stay.
+    """
+    return df.dropna(how="any", subset=columns)
+
+
+def attach_metadata(linked: DataFrame, records: DataFrame) -> DataFrame:
+    """Add harvested fields by imdb_id, compared as exact (zero-padded) text."""
+    return linked.join(records, "imdb_id")
+
+
+def conform_catalog(df: DataFrame) -> DataFrame:
+    """The catalog's typed columns from joined movie, link and record rows.
+
+    imdb_id becomes an integer (zeros lost), the site score a float (NULL
+    when not numeric, such as N/A), genres lower-cased in order.
+    """
+    return df.select(
+        F.col("imdb_id").try_cast("int").alias("imdb_id"),
+        "movie_id", "title", "year", "poster",
+        F.col("rating").try_cast("float").alias("site_rating"),
+        "summary", "time",
+        lower_all("genres").alias("genres"))
+
+
 def build_catalog(movies: DataFrame, links: DataFrame, meta: DataFrame) -> DataFrame:
     """Typed catalog of movies with complete metadata, genres lower-cased.
 
@@ -46,19 +73,25 @@ def build_catalog(movies: DataFrame, links: DataFrame, meta: DataFrame) -> DataF
     strings and empty lists count as present; a non-numeric site score (N/A)
     becomes a NULL site_rating and the row stays.
     """
-    records = latest_title_meta(meta)
-    complete = records.where(F.col("imdb_id").isNotNull())
-    for c in META_FIELDS:
-        complete = complete.where(F.col(c).isNotNull())
-    items = movies.where(F.col("title").isNotNull() & F.col("genres").isNotNull()).select("movie_id")
-    linked = links.where(F.col("imdb_id").isNotNull()).select("movie_id", "imdb_id")
-    joined = items.join(linked, "movie_id").join(complete.drop("runs", "harvested_at"), "imdb_id")
-    return joined.select(
-        F.col("imdb_id").try_cast("int").alias("imdb_id"),
-        "movie_id", "title", "year", "poster",
-        F.col("rating").try_cast("float").alias("site_rating"),
-        "summary", "time",
-        lower_all("genres").alias("genres"))
+    records = drop_incomplete(latest_title_meta(meta), ["imdb_id", *META_FIELDS])
+    items = drop_incomplete(movies, ["title", "genres"]).select("movie_id")
+    linked = drop_incomplete(links, ["imdb_id"]).select("movie_id", "imdb_id")
+    joined = attach_metadata(items.join(linked, "movie_id"), records.drop("runs", "harvested_at"))
+    return conform_catalog(joined)
+
+
+def align_items_links(movies: DataFrame, links: DataFrame) -> DataFrame:
+    """Movies and links side by side, keeping ids found on either side."""
+    return movies.select("movie_id", "title", "genres").join(
+        links.select("movie_id", "imdb_id", "tmdb_id"), "movie_id", "full")
+
+
+def lookup(df: DataFrame, **keys) -> DataFrame:
+    """Rows whose columns equal the given values, e.g. ``lookup(r, user_id=7)``."""
+    cond = F.lit(True)
+    for name, value in keys.items():
+        cond = cond & (F.col(name) == F.lit(value))
+    return df.where(cond)
 
 
 def catalog_coverage(movies: DataFrame, links: DataFrame, meta: DataFrame,
@@ -85,14 +118,9 @@ def _positions(df: DataFrame, order: list[Column], name: str, start: int | Colum
 
 
 def home_shelf(catalog: DataFrame, n: int = 8) -> DataFrame:
-    """First n catalog movies by movie_id, positions 1..n.
-
-    ``orderBy().limit()`` plans a distributed top-k; only n rows reach the
-    final single-partition numbering.
-    """
-    top = catalog.select("movie_id", "title", "poster", "site_rating").orderBy("movie_id").limit(n)
-    return _positions(top, [F.col("movie_id")], "position").select(
-        "position", "movie_id", "title", "poster", "site_rating")
+    """First n catalog movies by movie_id, positions 1..n."""
+    shelf = first_items(catalog.select("movie_id", "title", "poster", "site_rating"), ["movie_id"], n)
+    return shelf.select("position", "movie_id", "title", "poster", "site_rating")
 
 
 def item_cards(catalog: DataFrame) -> DataFrame:
@@ -135,31 +163,65 @@ def search_titles(catalog: DataFrame, text: str, normalized: bool = True) -> Dat
     return catalog.where(title_matches("title", text, normalized)).select("movie_id", "title")
 
 
-def browse_catalog(catalog: DataFrame, genre: str | None = None, text: str | None = None,
-                   page: int = 1, per_page: int = 8) -> DataFrame:
-    """One page of matches by movie_id, with the total and page count.
+def filter_by_genre(catalog: DataFrame, genre: str) -> DataFrame:
+    """Movies whose lower-cased genre list holds exactly ``genre``."""
+    return catalog.where(F.array_contains("genres", F.lit(genre)))
 
-    The genre must equal an element of the lower-cased genres; the text is
-    matched in literal mode. Both apply when both are given. The page is a
-    distributed top-(offset + n) followed by ``offset``; the total is a scalar
-    subquery over the same matches.
-    """
-    if page < 1:
-        raise ValueError("page starts at 1")
+
+def search_in_genre(catalog: DataFrame, genre: str | None, text: str | None,
+                    normalized: bool = False) -> DataFrame:
+    """Both filters; either may be omitted (None)."""
     matches = catalog
     if genre is not None:
-        matches = matches.where(F.array_contains("genres", F.lit(genre)))
+        matches = filter_by_genre(matches, genre)
     if text is not None:
-        matches = matches.where(title_matches("title", text, normalized=False))
+        matches = matches.where(title_matches("title", text, normalized))
+    return matches
+
+
+def count_matches(matches: DataFrame, per_page: int = 8) -> tuple[Column, Column]:
+    """Scalar subqueries: total matches and the page count for a page size."""
     total = matches.select(F.count(F.lit(1))).scalar()
+    return total, F.ceil(total / F.lit(per_page)).cast("int")
+
+
+def first_items(df: DataFrame, order_by: list[str], n: int = 8, name: str = "position") -> DataFrame:
+    """The first n rows in a total order, numbered 1..n.
+
+    ``orderBy().limit()`` plans a distributed top-k; only n rows reach the
+    final single-partition numbering. End ``order_by`` with a key.
+    """
+    top = df.orderBy(*order_by).limit(n)
+    return _positions(top, [F.col(c) for c in order_by], name)
+
+
+def paginate(df: DataFrame, order_by: list[str], page: int, per_page: int = 8,
+             name: str = "ordinal") -> DataFrame:
+    """One 1-based page; row ordinals are (page - 1) * per_page + 1 onwards.
+
+    A distributed top-(offset + n) then ``offset``; a page past the end is
+    empty. Deep pages cost their offset.
+    """
+    if page < 1:
+        raise ValueError("page starts at 1")
     offset = (page - 1) * per_page
-    rows = (matches.select("movie_id", "title", "year", "site_rating", "genres")
-            .orderBy("movie_id").offset(offset).limit(per_page))
-    return (_positions(rows, [F.col("movie_id")], "ordinal", offset)
-            .withColumn("total_matches", total)
-            .withColumn("total_pages", F.ceil(F.col("total_matches") / F.lit(per_page)).cast("int"))
-            .select("ordinal", "movie_id", "title", "year", "site_rating", "genres",
-                    "total_matches", "total_pages"))
+    rows = df.orderBy(*order_by).offset(offset).limit(per_page)
+    return _positions(rows, [F.col(c) for c in order_by], name, offset)
+
+
+def browse_catalog(catalog: DataFrame, genre: str | None = None, text: str | None = None,
+                   page: int = 1, per_page: int = 8) -> DataFrame:
+    """One page of matches by movie_id, with the total and page count.
+
+    The genre must equal an element of the lower-cased genres; the text is
+    matched in literal mode. Both apply when both are given.
+    """
+    matches = search_in_genre(catalog, genre, text, normalized=False)
+    total, pages = count_matches(matches, per_page)
+    rows = paginate(matches.select("movie_id", "title", "year", "site_rating", "genres"),
+                    ["movie_id"], page, per_page)
+    return rows.select("ordinal", "movie_id", "title", "year", "site_rating", "genres",
+                       total.alias("total_matches"), pages.alias("total_pages"))
 
 
 def catalog_for_csv(catalog: DataFrame) -> DataFrame:

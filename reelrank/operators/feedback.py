@@ -161,6 +161,24 @@ def update_ratings(app_ratings: DataFrame, parsed: DataFrame) -> DataFrame:
     return merged.select(*PAIR, F.coalesce("event_rating", "rating").cast("float").alias("rating"))
 
 
+def append_ratings(ratings: DataFrame, batch: DataFrame) -> DataFrame:
+    """UNION ALL of two rating tables by column name (repeats kept)."""
+    return ratings.unionByName(batch.select(*ratings.columns))
+
+
+def user_history(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """The given users' rated movies with titles, best first (rank 1-based).
+
+    Rank orders by rating descending, then movie_id; ratings of movies not in
+    ``movies`` are left out.
+    """
+    w = Window.partitionBy("user_id").orderBy(F.desc("rating"), F.asc("movie_id"))
+    return (ratings.join(users.select("user_id").distinct(), "user_id", "left_semi")
+            .join(movies.select("movie_id", "title"), "movie_id")
+            .withColumn("rank", F.row_number().over(w).cast("int"))
+            .select("user_id", "rank", "movie_id", "title", F.col("rating").cast("float").alias("rating")))
+
+
 def registered_ids(app_users: DataFrame) -> DataFrame:
     """Distinct non-null user ids of the accounts."""
     return app_users.where(F.col("user_id").isNotNull()).select("user_id").distinct()

@@ -47,6 +47,11 @@ def load_movies_with_links(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out}/movies_with_links")
 
 
+def align_items_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies and links side by side, ids from either side kept."""
+    return C.align_items_links(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "links"))
+
+
 def latest_title_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest_title_meta(read_table(spark, data_dir, "title_meta"))
 
@@ -118,6 +123,11 @@ WHERE m.title IS NOT NULL AND m.genres IS NOT NULL AND l.imdb_id IS NOT NULL
 
 BUILD_CATALOG_SQL = CATALOG_SQL
 
+ALIGN_ITEMS_LINKS_SQL = """
+SELECT coalesce(m.movie_id, l.movie_id) AS movie_id, m.title, m.genres, l.imdb_id, l.tmdb_id
+FROM movies m FULL JOIN links l ON l.movie_id = m.movie_id
+"""
+
 LOAD_MOVIES_WITH_LINKS_SQL = """
 SELECT m.movie_id, m.title, m.genres, l.imdb_id, l.tmdb_id
 FROM movies m LEFT JOIN links l ON l.movie_id = m.movie_id

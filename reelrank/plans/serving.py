@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import feedback as FB
@@ -78,14 +78,19 @@ def user_report(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = M.titled(M.flatten_lists(M.recommend_for(model, users, SERVED_K)), movies).select(
         F.col("user_id").cast("bigint").alias("user_id"), F.lit("recommended").alias("section"),
         "rank", "movie_id", "title", F.col("score").alias("value"))
-    w = Window.partitionBy("user_id").orderBy(F.desc("rating"), F.asc("movie_id"))
-    rated = (app.join(users, "user_id", "left_semi").join(movies, "movie_id")
-             .withColumn("rank", F.row_number().over(w).cast("int"))
-             .select("user_id", F.lit("rated").alias("section"), "rank", "movie_id", "title",
-                     F.col("rating").cast("float").alias("value")))
+    rated = FB.user_history(app, movies, users).select(
+        "user_id", F.lit("rated").alias("section"), "rank", "movie_id", "title",
+        F.col("rating").alias("value"))
     return recs.unionByName(rated)
 
 
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app user's rated movies with titles, best first."""
+    return FB.user_history(read_table(spark, data_dir, "app_ratings"),
+                           read_table(spark, data_dir, "movies"),
+                           FB.registered_ids(read_table(spark, data_dir, "app_users")))
+
+
 def onboard_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users' first ratings -> retrain -> their top 10 titled movies."""
     movies = read_table(spark, data_dir, "movies").select("movie_id", "title")
@@ -129,3 +134,10 @@ WITH clean AS (
 SELECT s.movie_id, m.title, count(*) AS n_sampled, min(pos) AS first_seen
 FROM s JOIN movies m ON m.movie_id = s.movie_id GROUP BY s.movie_id, m.title
 """
+
+USER_HISTORY_SQL = """
+SELECT a.user_id, CAST(row_number() OVER (PARTITION BY a.user_id ORDER BY a.rating DESC, a.movie_id) AS INTEGER) AS rank,
+       a.movie_id, m.title, CAST(a.rating AS FLOAT) AS rating
+FROM app_ratings a JOIN movies m ON m.movie_id = a.movie_id
+WHERE a.user_id IN (SELECT user_id FROM app_users WHERE user_id IS NOT NULL)
+"""

@@ -130,3 +130,8 @@ def append_json(df: DataFrame, path: str) -> str:
 def read_json_records(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
     """Read JSON Lines, or a JSON array file with ``multi_line=True``."""
     return spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
+
+
+def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a pretty-printed JSON array file as one row per element."""
+    return read_json_records(spark, path, schema, multi_line=True)

@@ -88,3 +88,23 @@ def test_harvest_report_and_appended_records(spark, odd, tmp_path):
     assert report.where("NOT accepted AND error IS NULL").count() == 0
     records = spark.read.json(f"{root}/title_meta")
     assert records.count() == accepted.count() > 0
+
+
+def test_url_round_trip_and_srcset_token(spark):
+    from pyspark.sql import functions as F
+
+    from reelrank.functions.text import id_from_main_url, last_candidate_url, main_url
+    df = spark.createDataFrame([("0114709",), ("12345678",)], "imdb_id STRING")
+    back = df.select("imdb_id", id_from_main_url(main_url("imdb_id")).alias("back")).collect()
+    assert all(r.imdb_id == r.back for r in back)
+    src = spark.createDataFrame([("a.jpg 190w, b.jpg 380w",)], "s STRING")
+    assert src.select(last_candidate_url(F.col("s"))).collect()[0][0] == "b.jpg"
+
+
+def test_quota_keeps_48_of_49_without_sentinel(spark):
+    from reelrank.operators.harvest import genre_quota
+    movies = spark.createDataFrame([(i, f"M{i}", "Drama|War") for i in range(1, 50)],
+                                   "movie_id BIGINT, title STRING, genres STRING")
+    links = spark.createDataFrame([], "movie_id BIGINT, imdb_id STRING, tmdb_id STRING")
+    got = genre_quota(movies, links).collect()
+    assert len(got) == 48 and max(r.movie_id for r in got) == 48
