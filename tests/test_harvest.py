@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.functions.html import extract_plot_page, extract_title_page, parse, select
 from reelrank.plans import harvest as P
@@ -91,8 +92,6 @@ def test_harvest_report_and_appended_records(spark, odd, tmp_path):
 
 
 def test_url_round_trip_and_srcset_token(spark):
-    from pyspark.sql import functions as F
-
     from reelrank.functions.text import id_from_main_url, last_candidate_url, main_url
     df = spark.createDataFrame([("0114709",), ("12345678",)], "imdb_id STRING")
     back = df.select("imdb_id", id_from_main_url(main_url("imdb_id")).alias("back")).collect()
@@ -108,3 +107,22 @@ def test_quota_keeps_48_of_49_without_sentinel(spark):
     links = spark.createDataFrame([], "movie_id BIGINT, imdb_id STRING, tmdb_id STRING")
     got = genre_quota(movies, links).collect()
     assert len(got) == 48 and max(r.movie_id for r in got) == 48
+
+
+def test_missing_pages_reject_only_their_title(spark):
+    from reelrank.operators.harvest import harvest_metadata
+    movies = spark.createDataFrame([(1, "A", "Drama"), (2, "B", "Drama"), (3, "C", "War")],
+                                   "movie_id BIGINT, title STRING, genres STRING")
+    links = spark.createDataFrame([(1, "0000001", None), (2, "0000002", None), (3, "0000003", None)],
+                                  "movie_id BIGINT, imdb_id STRING, tmdb_id STRING")
+    base = "https://www.films.example/title/tt"
+    plot = '<ul id="plot-summaries-content"><li><p>Plot</p></li></ul>'
+    pages = spark.createDataFrame(
+        [(1, base + "0000001/", 200, MAIN_PAGE), (2, base + "0000001/plotsummary", 200, plot),
+         (3, base + "0000002/", 200, MAIN_PAGE.replace("sc-80d4314-0", "x")),
+         (4, base + "0000002/plotsummary", 200, plot), (5, base + "0000003/", 503, "")],
+        "page_id BIGINT, url STRING, http_status INT, html STRING"
+    ).withColumn("fetched_at", F.current_timestamp())
+    got = {r.movie_id: (r.accepted, r.error, r.title, r.summary) for r in harvest_metadata(movies, links, pages).collect()}
+    assert got == {1: (True, None, "Café & Co", "Plot"), 2: (False, "no_wrapper", None, "Plot"),
+                   3: (False, "no_main_page", None, None)}
