@@ -110,3 +110,33 @@ def test_register_numbers_new_emails_after_existing_ids(spark):
     got = {r.email: (r.user_id, r.is_new) for r in FB.register_users(users, signups).collect()}
     assert got == {"a@x.test": (1234567, False), "B@x.test": (None, False),
                    " c@x.test": (1234568, True), "b@x.test": (1234569, True), "c@x.test": (1234570, True)}
+
+
+def test_empty_batch_leaves_store_unchanged(spark):
+    base = _store(spark, [(1, 10, 3.0), (1, 10, 4.0), (2, 11, 5.0)])
+    empty = _events(spark, [])
+    want = [(1, 10, 4.0), (2, 11, 5.0)]
+    assert sorted(map(tuple, FB.upsert_ratings(base, empty).collect())) == want
+    assert sorted(map(tuple, FB.update_ratings(base, empty).collect())) == want
+    assert sorted(map(tuple, FB.apply_events(base, empty).collect())) == want
+
+
+def test_register_with_no_signups_and_no_ids(spark):
+    users = spark.createDataFrame([("a@x.test", None, None)], "email STRING, user_id BIGINT, created_at TIMESTAMP")
+    none = spark.createDataFrame([], "signup_id BIGINT, email STRING, signed_at TIMESTAMP")
+    assert [(r.email, r.is_new) for r in FB.register_users(users, none).collect()] == [("a@x.test", False)]
+    one = spark.createDataFrame([(1, "b@x.test", None)], "signup_id BIGINT, email STRING, signed_at TIMESTAMP")
+    got = {r.email: r.user_id for r in FB.register_users(users, one).collect()}
+    assert got == {"a@x.test": None, "b@x.test": 1000000}
+
+
+def test_gate_opens_at_the_insert_that_reaches_five(spark):
+    base = _store(spark, [(1, m, 4.0) for m in range(1, 4)] + [(2, m, 4.0) for m in range(1, 6)])
+    ev = _events(spark, [(10, 1, "add", '{"movieId": 7, "rating": 3}', None),
+                         (11, 1, "add", '{"movieId": 1, "rating": 3}', None),
+                         (12, 1, "update", '{"movieId": 8, "rating": 3}', None),
+                         (13, 1, "add", '{"movieId": 9, "rating": 3}', None),
+                         (14, 3, "update", '{"movieId": 9, "rating": 3}', None)])
+    got = {r.user_id: (r.n_rated, r.passed, r.gate_seq) for r in
+           FB.onboarding_gate(FB.state_after(base, ev)).collect()}
+    assert got == {1: (5, True, 13), 2: (5, True, None), 3: (0, False, None)}
