@@ -37,10 +37,13 @@ def parse_rating_events(raw: DataFrame) -> DataFrame:
     valid = a user, op add or update, and a parsed movie and rating.
     """
     events = raw.distinct().withColumn("_v", parse_payload("payload"))
-    typed = events.select("seq", "user_id", "op",
-                          payload_movie_id(F.col("_v")).alias("movie_id"),
-                          payload_rating(F.col("_v")).alias("rating"),
-                          "event_ts")
+    # The typed fields come out of a generator over the parsed payload. A
+    # filter on them (``valid``) cannot be pushed below a generator, so it is
+    # never rewritten into a condition that re-parses the JSON many times
+    # per row; each distinct event is parsed exactly once.
+    fields = F.inline(F.array(F.struct(payload_movie_id(F.col("_v")).alias("movie_id"),
+                                       payload_rating(F.col("_v")).alias("rating"))))
+    typed = events.select("seq", "user_id", "op", fields, "event_ts")
     valid = (F.col("user_id").isNotNull() & F.col("op").isin("add", "update")
              & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
     return typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
