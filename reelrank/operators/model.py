@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.session import ensure_checkpoint_dir
@@ -137,6 +137,44 @@ def recommend_for(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
     return _ranked_lists(model.recommendForUserSubset(wanted, k))
 
 
+def recommend_unseen(model: ALSModel, users: DataFrame, candidates: DataFrame, rated: DataFrame,
+                     movies: DataFrame, k: int) -> DataFrame:
+    """Top k candidate movies in ``movies`` that each user has not rated.
+
+    Exact without turning every (user, movie) score into a row: a user needs
+    at most k + (their rated catalogued candidates) + (uncatalogued
+    candidates) of their best-scored candidates. Users are grouped by that
+    need rounded up to a power of two and each group gets one
+    ``recommendForUserSubset`` call, so the output stays near k rows per user
+    even when some users rated thousands of movies. Ranks order by score
+    descending, then movie_id.
+    """
+    spark = users.sparkSession
+    ensure_checkpoint_dir(spark)
+    titles = movies.select("movie_id", "title")
+    n_candidates = candidates.count()
+    uncatalogued = candidates.join(titles, "movie_id", "left_anti").count()
+    excluded = (rated.join(candidates, "movie_id", "left_semi").join(titles, "movie_id", "left_semi")
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated")))
+    need = (users.join(excluded, "user_id", "left")
+            .select("user_id", (F.lit(k + uncatalogued) + F.coalesce("n_rated", F.lit(0))).alias("need")))
+    tier = F.least(F.pow(F.lit(2), F.ceil(F.log2("need"))).cast("int"), F.lit(max(n_candidates, 1)))
+    tiered = need.withColumn("tier", tier).checkpoint(eager=True)
+    tiers = sorted(r["tier"] for r in tiered.select("tier").distinct().collect())
+    if not tiers:
+        return spark.createDataFrame([], "user_id INT, rank INT, movie_id BIGINT, title STRING, score FLOAT")
+    lists = None
+    for t in tiers:
+        part = recommend_for(model, tiered.where(F.col("tier") == t), t)
+        lists = part if lists is None else lists.unionByName(part)
+    flat = flatten_lists(lists).drop("rank")
+    unseen = flat.join(rated, ["user_id", "movie_id"], "left_anti").join(titles, "movie_id")
+    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
+    ranked = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select(F.col("user_id").cast("int").alias("user_id"),
+                         F.col("rank").cast("int").alias("rank"), "movie_id", "title", "score")
+
+
 def flatten_lists(lists: DataFrame) -> DataFrame:
     """One row per list entry: user_id, rank (1-based), movie_id, score."""
     return lists.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(

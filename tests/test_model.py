@@ -99,3 +99,21 @@ def test_grid_table_shape_and_best_flag(spark):
     assert len(grid) == 4
     best = [r for r in grid if r.is_best]
     assert len(best) == 1 and best[0].mean_rmse == min(r.mean_rmse for r in grid)
+
+
+def test_unseen_recommendations_equal_brute_force(spark, small_model):
+    data, model = small_model
+    users, items = _factors(model)
+    movies = spark.createDataFrame([(i, f"M{i}") for i in range(1, 31) if i % 7], "movie_id BIGINT, title STRING")
+    catalogued = {i for i in range(1, 31) if i % 7}
+    rated_rows = [(r.user_id, r.movie_id) for r in data.select("user_id", "movie_id").collect()]
+    rated = spark.createDataFrame(rated_rows, "user_id INT, movie_id BIGINT")
+    seen = set(rated_rows)
+    got = M.recommend_unseen(model, data.select("user_id").distinct(), data.select("movie_id").distinct(),
+                             rated, movies, 3).collect()
+    by_user = {}
+    for r in got:
+        by_user.setdefault(r.user_id, []).append((r.rank, r.movie_id))
+    for u, vec in users.items():
+        cands = sorted((-(vec @ f), i) for i, f in items.items() if i in catalogued and (u, i) not in seen)
+        assert [m for _, m in sorted(by_user.get(u, []))] == [i for _, i in cands[:3]]
