@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.events import parse_payload, payload_movie_id, payload_rating
 from reelrank.operators.ordinal import with_ordinal
+from reelrank.session import ensure_checkpoint_dir
 
 PAIR = ["user_id", "movie_id"]
 MIN_RATINGS = 5
@@ -115,32 +116,59 @@ def apply_events(app_ratings: DataFrame, parsed: DataFrame) -> DataFrame:
     return store_from_state(state_after(app_ratings, parsed))
 
 
-def classify_rating_changes(app_ratings: DataFrame, parsed: DataFrame) -> DataFrame:
+# Width, in seq numbers, of the chunks a pair's events are split into when
+# they are ordered. Chunks bound the work of one task even when one pair
+# holds a large share of all events.
+CHUNK_SEQS = 1 << 20
+
+
+def classify_rating_changes(app_ratings: DataFrame, parsed: DataFrame,
+                            chunk_seqs: int = CHUNK_SEQS) -> DataFrame:
     """Label each valid event against the store left by all earlier seqs.
 
     insert: absent and add; miss: absent and update; change: present with
-    another rating; same: present with an equal rating. A pair's events are
-    ordered by a window partitioned on the pair, so only that pair's events
-    meet in one task; a busy user is spread over many pairs.
+    another rating; same: present with an equal rating.
+
+    Before event e, the pair is present when it is in the base store or an
+    add came earlier; and once present, every event applies, so the value e
+    meets is the rating of the pair's previous event (or the base rating when
+    there is none). Both are prefix facts, computed in two levels so no pair
+    is ever ordered in a single task: within chunks of ``chunk_seqs``
+    consecutive seqs (a window over (pair, chunk)), and across chunks from a
+    small per-(pair, chunk) summary carried forward by a window over the
+    chunks.
     """
-    base = base_store(app_ratings).withColumn("in_base", F.lit(True)) \
-        .withColumnRenamed("rating", "base_rating")
-    ev = valid_events(parsed).join(base, PAIR, "left")
-    whole = Window.partitionBy(*PAIR)
-    before = Window.partitionBy(*PAIR).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    first_add = F.min(F.when(F.col("op") == "add", F.col("seq"))).over(whole)
-    in_base = F.coalesce("in_base", F.lit(False))
-    ev = ev.withColumn("first_add_seq", first_add)
-    applied = in_base | F.coalesce(F.col("first_add_seq") <= F.col("seq"), F.lit(False))
-    ev = ev.withColumn("prev_rating", F.coalesce(
-        F.last(F.when(applied, F.col("rating")), ignorenulls=True).over(before),
-        F.col("base_rating")))
-    present_before = in_base | F.coalesce(F.col("first_add_seq") < F.col("seq"), F.lit(False))
+    chunk_keys = [*PAIR, "chunk"]
+    ensure_checkpoint_dir(parsed.sparkSession)
+    # The typed events feed both levels; checkpointing these compact rows to
+    # the shared folder parses and dedupes the raw feed only once.
+    ev = (valid_events(parsed).withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_seqs)))
+          .checkpoint(eager=True))
+    in_chunk = Window.partitionBy(*chunk_keys).orderBy("seq")
+    earlier_in_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    ev = (ev.withColumn("prev_local", F.lag("rating").over(in_chunk))
+          .withColumn("add_local", F.max((F.col("op") == "add").cast("int")).over(earlier_in_chunk)))
+    chunks = ev.groupBy(*chunk_keys).agg(
+        F.max_by("rating", "seq").alias("chunk_last"),
+        F.max((F.col("op") == "add").cast("int")).alias("chunk_add"))
+    by_chunk = Window.partitionBy(*PAIR).orderBy("chunk")
+    carry = chunks.select(
+        *chunk_keys,
+        F.lag("chunk_last").over(by_chunk).alias("prev_carry"),
+        F.max("chunk_add").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("add_carry"))
+    base = base_store(app_ratings).select(*PAIR, F.lit(True).alias("in_base"),
+                                          F.col("rating").alias("base_rating"))
+    # Every (pair, chunk) of ``ev`` has its carry row, so an inner join loses nothing.
+    joined = ev.join(carry, chunk_keys).join(base, PAIR, "left")
+    present_before = (F.coalesce("in_base", F.lit(False))
+                      | (F.coalesce("add_local", F.lit(0)) == 1)
+                      | (F.coalesce("add_carry", F.lit(0)) == 1))
+    prev_rating = F.coalesce("prev_local", "prev_carry", "base_rating")
     kind = (F.when(~present_before & (F.col("op") == "add"), "insert")
             .when(~present_before, "miss")
-            .when(F.col("prev_rating") != F.col("rating"), "change")
+            .when(prev_rating != F.col("rating"), "change")
             .otherwise("same"))
-    return ev.select("seq", "user_id", "movie_id", "rating", kind.alias("kind"))
+    return joined.select("seq", "user_id", "movie_id", "rating", kind.alias("kind"))
 
 
 def _latest_event_per_pair(parsed: DataFrame) -> DataFrame:

@@ -140,3 +140,12 @@ def test_gate_opens_at_the_insert_that_reaches_five(spark):
     got = {r.user_id: (r.n_rated, r.passed, r.gate_seq) for r in
            FB.onboarding_gate(FB.state_after(base, ev)).collect()}
     assert got == {1: (5, True, 13), 2: (5, True, None), 3: (0, False, None)}
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3, 1 << 20])
+def test_classify_is_the_same_for_any_chunk_width(spark, odd, chunk):
+    from reelrank.sources.tables import read_table
+    parsed = FB.parse_rating_events(read_table(spark, odd, "rating_events"))
+    base = read_table(spark, odd, "app_ratings")
+    want = sorted(map(tuple, FB.classify_rating_changes(base, parsed, 1 << 40).collect()))
+    assert sorted(map(tuple, FB.classify_rating_changes(base, parsed, chunk).collect())) == want
