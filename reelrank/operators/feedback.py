@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.events import parse_payload, payload_movie_id, payload_rating
-from reelrank.operators.ordinal import with_ordinal
+from reelrank.operators.ordinal import rank_within_groups, with_ordinal
 from reelrank.session import ensure_checkpoint_dir
 
 PAIR = ["user_id", "movie_id"]
@@ -201,13 +201,14 @@ def user_history(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> Dat
     """The given users' rated movies with titles, best first (rank 1-based).
 
     Rank orders by rating descending, then movie_id; ratings of movies not in
-    ``movies`` are left out.
+    ``movies`` are left out. Ranks come from ``rank_within_groups``, so a
+    user with a very long history is numbered across many tasks.
     """
-    w = Window.partitionBy("user_id").orderBy(F.desc("rating"), F.asc("movie_id"))
-    return (ratings.join(users.select("user_id").distinct(), "user_id", "left_semi")
-            .join(movies.select("movie_id", "title"), "movie_id")
-            .withColumn("rank", F.row_number().over(w).cast("int"))
-            .select("user_id", "rank", "movie_id", "title", F.col("rating").cast("float").alias("rating")))
+    rated = (ratings.join(users.select("user_id").distinct(), "user_id", "left_semi")
+             .join(movies.select("movie_id", "title"), "movie_id")
+             .select("user_id", "movie_id", "title", F.col("rating").cast("float").alias("rating")))
+    ranked = rank_within_groups(rated, ["user_id"], [F.desc("rating"), F.asc("movie_id")])
+    return ranked.select("user_id", "rank", "movie_id", "title", "rating")
 
 
 def registered_ids(app_users: DataFrame) -> DataFrame:

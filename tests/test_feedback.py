@@ -149,3 +149,18 @@ def test_classify_is_the_same_for_any_chunk_width(spark, odd, chunk):
     base = read_table(spark, odd, "app_ratings")
     want = sorted(map(tuple, FB.classify_rating_changes(base, parsed, 1 << 40).collect()))
     assert sorted(map(tuple, FB.classify_rating_changes(base, parsed, chunk).collect())) == want
+
+
+def test_rank_within_groups_equals_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from reelrank.operators.ordinal import rank_within_groups
+    # One hot group holding most rows, plus small ones and repeated values.
+    rows = [(1, i, float(i % 7)) for i in range(500)] + [(g, i, float(i % 3)) for g in range(2, 30) for i in range(5)]
+    df = spark.createDataFrame(rows, "g BIGINT, k BIGINT, v FLOAT")
+    got = rank_within_groups(df, ["g"], [F.desc("v"), F.asc("k")])
+    w = Window.partitionBy("g").orderBy(F.desc("v"), F.asc("k"))
+    want = df.withColumn("rank", F.row_number().over(w))
+    assert sorted(map(tuple, got.select("g", "k", "v", "rank").collect())) == \
+        sorted(map(tuple, want.select("g", "k", "v", "rank").collect()))
