@@ -30,6 +30,8 @@ def build_session(app_name: str = "reelrank", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Remove a checkpoint's files once nothing refers to it any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if checkpoint_dir:
         settings[CHECKPOINT_CONF] = checkpoint_dir
