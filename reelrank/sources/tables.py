@@ -34,6 +34,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` below ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
+               fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` below ``root`` with its declared schema.
+
+    ``columns`` projects at the scan (only those columns are read);
+    ``fmt`` reads another file format stored under the same name.
+    """
+    path = f"{root.rstrip('/')}/{name}.{fmt}" if fmt != "parquet" else table_path(root, name)
+    df = spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
+    return df.select(*columns) if columns else df
