@@ -118,61 +118,129 @@ def _ranked_lists(recs: DataFrame) -> DataFrame:
     return recs.select(F.col("user_id"), F.array_sort(lists, _by_score).alias("recommendations"))
 
 
+def _deep_lists(model: ALSModel, users: DataFrame, depth: int) -> DataFrame:
+    """Each user's ``depth`` best-scored items, sorted by (score desc, movie_id)."""
+    return _ranked_lists(model.recommendForUserSubset(users, depth))
+
+
+LIST_SCHEMA = "user_id INT, recommendations ARRAY<STRUCT<movie_id: INT, score: FLOAT>>"
+
+
+def _exact_top(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
+    """Top-k lists ordered by score descending, then movie_id, ties exact.
+
+    MLlib keeps the best ``depth`` scores per user but cuts a run of equal
+    scores arbitrarily. Lists are fetched deeper than k; a user's list is
+    settled when its last fetched score is below its k-th score (every item
+    tied with the k-th is then present) or the list holds every item. Only
+    unsettled users are fetched again, four times deeper. Each round's lists
+    are checkpointed to the shared folder, so the result is fixed.
+    """
+    spark = users.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_items = model.itemFactors.count()
+    if n_items == 0 or k <= 0:
+        return spark.createDataFrame([], LIST_SCHEMA)
+    pending = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
+    depth = min(2 * k, n_items)
+    parts = []
+    while True:
+        lists = _deep_lists(model, pending, depth).checkpoint(eager=True)
+        recs = F.col("recommendations")
+        full = (F.size(recs) >= depth) & F.lit(depth < n_items)
+        last = F.try_element_at(recs, F.lit(depth))["score"]
+        kth = F.try_element_at(recs, F.lit(min(k, depth)))["score"]
+        settled = ~(full & F.coalesce(last >= kth, F.lit(False)))
+        parts.append(lists.where(settled).select("user_id", F.slice(recs, 1, k).alias("recommendations")))
+        pending = lists.where(~settled).select("user_id")
+        if depth >= n_items or pending.isEmpty():
+            break
+        depth = min(depth * 4, n_items)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def recommend_all(model: ALSModel, k: int) -> DataFrame:
     """Top-k lists for every trained user: (user_id, recommendations).
 
-    Lists are ordered by score descending, then movie_id. Items a user has
-    rated may appear and scores are not clipped, as the model gives them.
+    Lists are ordered by score descending, then movie_id, with ties at the
+    k-th place resolved by movie_id. Items a user has rated may appear and
+    scores are not clipped, as the model gives them.
     """
-    return _ranked_lists(model.recommendForAllUsers(k))
+    return _exact_top(model, model.userFactors.select(F.col("id").alias("user_id")), k)
 
 
 def recommend_for(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
     """Top-k lists for the given users; users the model never saw get none.
 
     Scores only the requested users against all items (cheaper than scoring
-    every user and filtering afterwards).
+    every user and filtering afterwards). Ordering as in ``recommend_all``.
     """
-    wanted = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
-    return _ranked_lists(model.recommendForUserSubset(wanted, k))
+    return _exact_top(model, users, k)
 
 
 def recommend_unseen(model: ALSModel, users: DataFrame, candidates: DataFrame, rated: DataFrame,
                      movies: DataFrame, k: int) -> DataFrame:
     """Top k candidate movies in ``movies`` that each user has not rated.
 
-    Exact without turning every (user, movie) score into a row: a user needs
-    at most k + (their rated catalogued candidates) + (uncatalogued
-    candidates) of their best-scored candidates. Users are grouped by that
-    need rounded up to a power of two and each group gets one
-    ``recommendForUserSubset`` call, so the output stays near k rows per user
-    even when some users rated thousands of movies. Ranks order by score
-    descending, then movie_id.
+    ``candidates`` are the movies the model was trained on. Exact without
+    turning every (user, movie) score into a row: a user needs at most
+    k + (their rated catalogued candidates) + (uncatalogued candidates) of
+    their best-scored candidates. Users are grouped by that need rounded up
+    to a power of two and each group gets one ``recommendForUserSubset``
+    call, so the output stays near k rows per user even when some users rated
+    thousands of movies. Ranks order by score descending, then movie_id; a
+    user whose fetched list ends in a score tied with their k-th unseen score
+    is fetched again, four times deeper.
     """
     spark = users.sparkSession
     ensure_checkpoint_dir(spark)
     titles = movies.select("movie_id", "title")
-    n_candidates = candidates.count()
+    n_candidates = max(candidates.count(), 1)
     uncatalogued = candidates.join(titles, "movie_id", "left_anti").count()
     excluded = (rated.join(candidates, "movie_id", "left_semi").join(titles, "movie_id", "left_semi")
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated")))
     need = (users.join(excluded, "user_id", "left")
             .select("user_id", (F.lit(k + uncatalogued) + F.coalesce("n_rated", F.lit(0))).alias("need")))
-    tier = F.least(F.pow(F.lit(2), F.ceil(F.log2("need"))).cast("int"), F.lit(max(n_candidates, 1)))
-    tiered = need.withColumn("tier", tier).checkpoint(eager=True)
-    tiers = sorted(r["tier"] for r in tiered.select("tier").distinct().collect())
-    if not tiers:
+    cap = F.lit(n_candidates)
+    tier = F.least(F.pow(F.lit(2), F.ceil(F.log2("need"))).cast("int"), cap)
+    pending = need.select("user_id", tier.alias("tier")).checkpoint(eager=True)
+    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
+    parts = []
+    while True:
+        tiers = sorted(r["tier"] for r in pending.select("tier").distinct().collect())
+        if not tiers:
+            break
+        lists = None
+        for t in tiers:
+            part = _deep_lists(model, pending.where(F.col("tier") == t), t).withColumn("tier", F.lit(t))
+            lists = part if lists is None else lists.unionByName(part)
+        lists = (lists.withColumn("last_score", F.try_element_at("recommendations", F.lit(-1))["score"])
+                 .withColumn("full", (F.size("recommendations") >= F.col("tier")) & (F.col("tier") < cap))
+                 .checkpoint(eager=True))
+        flat = lists.select("user_id", F.explode("recommendations").alias("r")).select(
+            "user_id", F.col("r.movie_id").cast("bigint").alias("movie_id"), F.col("r.score").alias("score"))
+        ranked = (flat.join(rated, ["user_id", "movie_id"], "left_anti").join(titles, "movie_id")
+                  .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k))
+        kth = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_top"), F.min("score").alias("kth"))
+        status = lists.select("user_id", "tier", "last_score", "full").join(kth, "user_id", "left")
+        short = F.coalesce(F.col("n_top"), F.lit(0)) < k
+        tied = F.coalesce(F.col("last_score") >= F.col("kth"), F.lit(False))
+        again = (status.where(F.col("full") & (short | tied))
+                 .select("user_id", F.least(F.col("tier") * 4, cap).alias("tier")).checkpoint(eager=True))
+        parts.append(ranked.join(again.select("user_id"), "user_id", "left_anti"))
+        pending = again
+        if pending.isEmpty():
+            break
+    if not parts:
         return spark.createDataFrame([], "user_id INT, rank INT, movie_id BIGINT, title STRING, score FLOAT")
-    lists = None
-    for t in tiers:
-        part = recommend_for(model, tiered.where(F.col("tier") == t), t)
-        lists = part if lists is None else lists.unionByName(part)
-    flat = flatten_lists(lists).drop("rank")
-    unseen = flat.join(rated, ["user_id", "movie_id"], "left_anti").join(titles, "movie_id")
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
-    ranked = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(F.col("user_id").cast("int").alias("user_id"),
-                         F.col("rank").cast("int").alias("rank"), "movie_id", "title", "score")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(F.col("user_id").cast("int").alias("user_id"),
+                      F.col("rank").cast("int").alias("rank"), "movie_id", "title", "score")
 
 
 def flatten_lists(lists: DataFrame) -> DataFrame:

@@ -117,3 +117,36 @@ def test_unseen_recommendations_equal_brute_force(spark, small_model):
     for u, vec in users.items():
         cands = sorted((-(vec @ f), i) for i, f in items.items() if i in catalogued and (u, i) not in seen)
         assert [m for _, m in sorted(by_user.get(u, []))] == [i for _, i in cands[:3]]
+
+
+@pytest.fixture(scope="module")
+def tied_model(spark):
+    """Planted ratings plus clone movies 101-112, rated identically by the same
+    users, so their factors and scores tie exactly."""
+    base = planted(spark).where("user_id <= 40 AND movie_id <= 30")
+    clones = spark.createDataFrame([(u, m, 5.0) for u in range(1, 41) for m in range(101, 113)],
+                                   "user_id INT, movie_id BIGINT, rating FLOAT")
+    data = base.unionByName(clones)
+    return data, M.train_als(data, M.AlsPreset(rank=4, max_iter=5, reg_param=0.1, seed=3))
+
+
+def test_top_k_breaks_exact_score_ties_by_movie_id(spark, tied_model):
+    _, model = tied_model
+    users, items = _factors(model)
+    lists = {r.user_id: r.recommendations for r in M.recommend_all(model, 6).collect()}
+    saw_boundary_tie = False
+    for u, vec in users.items():
+        got = [(x.movie_id, x.score) for x in lists[u]]
+        assert got == sorted(got, key=lambda t: (-t[1], t[0]))
+        kth = got[-1][1]
+        inside = {m for m, _ in got}
+        scores = {i: float(np.float32(vec) @ np.float32(f)) for i, f in items.items()}
+        for i, s in scores.items():
+            if i in inside:
+                continue
+            assert s <= kth + 1e-4 * max(1.0, abs(kth))
+            if abs(s - kth) <= 1e-6 * max(1.0, abs(kth)):
+                tied_inside = [m for m, sc in got if abs(sc - kth) <= 1e-6 * max(1.0, abs(kth))]
+                saw_boundary_tie = True
+                assert i > max(tied_inside)
+    assert saw_boundary_tie
