@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import catalog as C
 from reelrank.session import work_path
 from reelrank.sources.tables import read_table
-from reelrank.sources.writers import (CSV_OPTIONS, export_csv, publish_version,
+from reelrank.sources.writers import (export_csv, publish_version,
                                       read_csv, replace_table)
 
 CSV_CATALOG_SCHEMA = ("imdb_id INT, movie_id BIGINT, title STRING, year STRING, poster STRING, "
