@@ -38,6 +38,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run one job and write or show its result."""
     parser = argparse.ArgumentParser(prog="reelrank", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")

@@ -51,6 +51,7 @@ def parse_rating_events(raw: DataFrame) -> DataFrame:
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
+    """The applicable events only, with the columns the store needs."""
     return parsed.where("valid").select("seq", "user_id", "op", "movie_id", "rating")
 
 

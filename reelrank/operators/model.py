@@ -53,6 +53,7 @@ def blocks_for(n_ratings: int, parallelism: int) -> int:
 
 
 def als_estimator(preset: AlsPreset) -> ALS:
+    """An unfitted MLlib ALS configured from a preset."""
     als = ALS(rank=preset.rank, maxIter=preset.max_iter, regParam=preset.reg_param,
               userCol="user_id", itemCol="movie_id", ratingCol="rating",
               nonnegative=True, implicitPrefs=False, coldStartStrategy="drop",
@@ -272,4 +273,5 @@ def save_model(model: ALSModel, path: str) -> str:
 
 
 def load_model(path: str) -> ALSModel:
+    """Load a model written by ``save_model``."""
     return ALSModel.load(path)

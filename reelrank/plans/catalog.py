@@ -26,6 +26,7 @@ BROWSE_PAGE = 2
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog plan (see operators.catalog.build_catalog), unwritten."""
     return C.build_catalog(read_table(spark, data_dir, "movies"),
                            read_table(spark, data_dir, "links"),
                            read_table(spark, data_dir, "title_meta"))
@@ -53,10 +54,12 @@ def align_items_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_title_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest harvested record per title id, with how many records it had."""
     return C.latest_title_meta(read_table(spark, data_dir, "title_meta"))
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: linked, harvested, in the catalog; shows where titles drop out."""
     return C.catalog_coverage(read_table(spark, data_dir, "movies"),
                               read_table(spark, data_dir, "links"),
                               read_table(spark, data_dir, "title_meta"),
@@ -64,10 +67,12 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight catalog movies by id, for the home page shelf."""
     return C.home_shelf(catalog(spark, data_dir), 8)
 
 
 def item_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display fields of every catalog card: label, score text, blurb, genre line."""
     return C.item_cards(catalog(spark, data_dir))
 
 
@@ -79,11 +84,13 @@ def overlay_user_ratings(spark: SparkSession, data_dir: str, user_id: int | None
 
 
 def search_titles_normalized(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -> DataFrame:
+    """Catalog titles matching a query, ignoring case, spaces and punctuation."""
     return C.search_titles(catalog(spark, data_dir), text, normalized=True)
 
 
 def browse_catalog(spark: SparkSession, data_dir: str, genre: str | None = BROWSE_GENRE,
                    text: str | None = BROWSE_TEXT, page: int = BROWSE_PAGE) -> DataFrame:
+    """One page of catalog matches for a genre and title text, with totals."""
     return C.browse_catalog(catalog(spark, data_dir), genre, text, page, 8)
 
 
@@ -95,6 +102,7 @@ def export_catalog_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def shared_imdb_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External ids linked by several movies, which would duplicate catalog rows."""
     return C.shared_imdb_links(read_table(spark, data_dir, "links"))
 
 

@@ -34,52 +34,64 @@ def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current rating of each movie: the latest log entry."""
     return R.latest_rating_per_pair(read_table(spark, data_dir, "rating_log"))
 
 
 def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and sparsity of the user-by-movie matrix of distinct triples."""
     return R.rating_matrix_profile(_triples(spark, data_dir))
 
 
 def approx_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix size and sparsity from HyperLogLog distinct counts."""
     return R.approx_rating_profile(_typed(spark, data_dir))
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rating triples per user, to profile activity."""
     return R.ratings_per_user(_triples(spark, data_dir))
 
 
 def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rating triples per movie, to profile popularity."""
     return R.ratings_per_movie(_triples(spark, data_dir))
 
 
 def top_rated_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten highest-rated catalogued movies with titles."""
     return R.top_rated_per_user(_triples(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reproducible 0.1% sample used to pick movies for new users."""
     return R.sample_ratings(_triples(spark, data_dir), fraction=0.001, seed=100)
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct triples labelled train or test, 80/20, reproducibly."""
     return R.split_ratings(_triples(spark, data_dir), train_fraction=0.8, seed=123)
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters and mean current rating of every catalogued movie."""
     latest = R.latest_rating_per_pair(read_table(spark, data_dir, "rating_log"))
     return R.movie_rating_stats(read_table(spark, data_dir, "movies"), latest)
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog size, rating volume and mean rating per genre."""
     latest = R.latest_rating_per_pair(read_table(spark, data_dir, "rating_log"))
     return R.genre_rating_stats(read_table(spark, data_dir, "movies"), latest)
 
 
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows counted by the first validation check they fail."""
     return R.rating_quality_report(read_table(spark, data_dir, "rating_log"))
 
 
 def union_ratings_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct triples of typed log ratings and app ratings together."""
     return R.union_ratings_distinct(_typed(spark, data_dir),
                                     read_table(spark, data_dir, "app_ratings"))
 

@@ -31,6 +31,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

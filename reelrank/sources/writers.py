@@ -40,6 +40,7 @@ def list_versions(spark: SparkSession, root: str, committed_only: bool = True) -
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of version ``version`` below ``root``."""
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:010d}"
 
 
@@ -50,6 +51,7 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (``_SUCCESS``)."""
     p, fs = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
