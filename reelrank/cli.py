@@ -21,7 +21,7 @@ JOBS = {
                    "rating_quality_report", "union_ratings_distinct", "ingest_rating_log", "ingest_tags"]),
         (catalog, ["load_movies_with_links", "align_items_links", "latest_title_meta", "build_catalog",
                    "catalog_coverage", "home_shelf", "item_cards", "overlay_user_ratings",
-                   "search_titles_normalized", "browse_catalog", "export_catalog_csv", "shared_imdb_links"]),
+                   "search_titles_normalized", "search_titles_literal", "browse_catalog", "export_catalog_csv", "shared_imdb_links"]),
         (harvest, ["genre_quota", "harvest_frontier", "title_urls", "crawl_status_by_title",
                    "extract_title_fields", "extract_summaries", "harvest_metadata"]),
         (feedback, ["parse_rating_events", "classify_rating_changes", "upsert_app_ratings",

@@ -88,6 +88,13 @@ def search_titles_normalized(spark: SparkSession, data_dir: str, text: str = SEA
     return C.search_titles(catalog(spark, data_dir), text, normalized=True)
 
 
+def search_titles_literal(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -> DataFrame:
+    """Catalog titles matching a query the way the app searches: the query is
+    stripped of non-word characters (spaces too) and lower-cased, the title
+    only lower-cased, so ``toy story`` does not find ``Toy Story``."""
+    return C.search_titles(catalog(spark, data_dir), text, normalized=False)
+
+
 def browse_catalog(spark: SparkSession, data_dir: str, genre: str | None = BROWSE_GENRE,
                    text: str | None = BROWSE_TEXT, page: int = BROWSE_PAGE) -> DataFrame:
     """One page of catalog matches for a genre and title text, with totals."""
@@ -176,6 +183,11 @@ WHERE contains(lower(regexp_replace(title, '[^\\p{{L}}\\p{{N}}_]+', '', 'g')),
                lower(regexp_replace('{SEARCH_TEXT}', '[^\\p{{L}}\\p{{N}}_]+', '', 'g')))
 """
 
+SEARCH_TITLES_LITERAL_SQL = f"""
+SELECT movie_id, title FROM ({CATALOG_SQL})
+WHERE contains(lower(title), lower(regexp_replace('{SEARCH_TEXT}', '[^\\p{{L}}\\p{{N}}_]+', '', 'g')))
+"""
+
 BROWSE_CATALOG_SQL = f"""
 WITH m AS (
   SELECT * FROM ({CATALOG_SQL})
