@@ -32,19 +32,20 @@ MIN_RATINGS = 5
 def parse_rating_events(raw: DataFrame) -> DataFrame:
     """One typed row per distinct seq, with ``valid`` for applicable events.
 
-    Redelivered copies share a seq and are identical, so whole-row
-    ``distinct`` keeps one; it is a hash aggregate that collapses copies
-    map-side before the shuffle.
     valid = a user, op add or update, and a parsed movie and rating.
+    Redelivered copies share a seq and are identical, so they type
+    identically: each row is parsed where it lies and the compact typed rows
+    (not the payload text) are deduplicated, a hash aggregate that collapses
+    copies map-side before the shuffle.
     """
-    events = raw.distinct().withColumn("_v", parse_payload("payload"))
+    parsed = raw.withColumn("_v", parse_payload("payload"))
     # The typed fields come out of a generator over the parsed payload. A
     # filter on them (``valid``) cannot be pushed below a generator, so it is
     # never rewritten into a condition that re-parses the JSON many times
-    # per row; each distinct event is parsed exactly once.
+    # per row; each row is parsed exactly once.
     fields = F.inline(F.array(F.struct(payload_movie_id(F.col("_v")).alias("movie_id"),
                                        payload_rating(F.col("_v")).alias("rating"))))
-    typed = events.select("seq", "user_id", "op", fields, "event_ts")
+    typed = parsed.select("seq", "user_id", "op", fields, "event_ts").distinct()
     valid = (F.col("user_id").isNotNull() & F.col("op").isin("add", "update")
              & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
     return typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
