@@ -126,3 +126,10 @@ def test_missing_pages_reject_only_their_title(spark):
     got = {r.movie_id: (r.accepted, r.error, r.title, r.summary) for r in harvest_metadata(movies, links, pages).collect()}
     assert got == {1: (True, None, "Café & Co", "Plot"), 2: (False, "no_wrapper", None, "Plot"),
                    3: (False, "no_main_page", None, None)}
+
+
+def test_garbage_pages_are_rejected_not_fatal():
+    # Deliberately broken markup, made up for the test.
+    for junk in ["<!", "<div class='sc-80d4314-0'<h1>x", "\x00\x01<<>>", "<" * 1000, "</p>" * 50]:
+        assert extract_title_page(junk)["error"] is not None
+        assert extract_plot_page(junk)["error"] == "no_summary"
