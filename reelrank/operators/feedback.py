@@ -101,6 +101,20 @@ def merge_state(state: DataFrame, summary: DataFrame) -> DataFrame:
         F.when(newer, F.col("n_rating")).otherwise(F.col("last_rating")).cast("float").alias("last_rating"))
 
 
+def merge_batch_into_state(state: DataFrame, summary: DataFrame) -> DataFrame:
+    """``merge_state`` for a small batch against a large state.
+
+    Pairs the batch does not touch pass through unchanged; only the touched
+    pairs are joined and merged. The batch's pair keys are the small side of
+    both splitting joins, so Spark can broadcast them (its size threshold
+    decides) and the large state is not reshuffled each micro-batch.
+    """
+    keys = summary.select(*PAIR)
+    untouched = state.join(keys, PAIR, "left_anti")
+    touched = state.join(keys, PAIR, "left_semi")
+    return untouched.unionByName(merge_state(touched, summary))
+
+
 def store_from_state(state: DataFrame) -> DataFrame:
     """The rating store a pair state describes: present pairs, current rating."""
     present = F.col("in_base") | F.col("first_add_seq").isNotNull()

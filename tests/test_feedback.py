@@ -164,3 +164,12 @@ def test_rank_within_groups_equals_row_number(spark):
     want = df.withColumn("rank", F.row_number().over(w))
     assert sorted(map(tuple, got.select("g", "k", "v", "rank").collect())) == \
         sorted(map(tuple, want.select("g", "k", "v", "rank").collect()))
+
+
+def test_batch_merge_equals_full_merge(spark, odd):
+    from reelrank.sources.tables import read_table
+    parsed = FB.parse_rating_events(read_table(spark, odd, "rating_events"))
+    state = FB.initial_state(FB.base_store(read_table(spark, odd, "app_ratings")))
+    summary = FB.pair_event_summary(FB.valid_events(parsed))
+    want = sorted(map(tuple, FB.merge_state(state, summary).collect()), key=str)
+    assert sorted(map(tuple, FB.merge_batch_into_state(state, summary).collect()), key=str) == want
