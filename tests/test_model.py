@@ -150,3 +150,12 @@ def test_top_k_breaks_exact_score_ties_by_movie_id(spark, tied_model):
                 saw_boundary_tie = True
                 assert i > max(tied_inside)
     assert saw_boundary_tie
+
+
+def test_unseen_user_or_movie_gets_no_prediction(spark, small_model):
+    _, model = small_model
+    pairs = spark.createDataFrame([(1, 1, 3.0), (99999, 1, 3.0), (1, 99999, 3.0)],
+                                  "user_id INT, movie_id BIGINT, rating FLOAT")
+    got = M.predict(model, pairs).collect()
+    assert [(r.user_id, r.movie_id) for r in got] == [(1, 1)]
+    assert M.rmse(M.predict(model, pairs.where("user_id = 99999"))).collect()[0].rmse is None
