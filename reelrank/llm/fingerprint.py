@@ -1,6 +1,8 @@
 """Document fingerprints that stay close when a text is edited.
 
-Every run of three bytes is hashed into one of 256 buckets. The digest holds two
+Every triplet of bytes (each with the second and fourth after it, which tells
+texts of one language apart better than neighbours do) is hashed into one of 512
+buckets. The digest holds two
 bits for each bucket, telling in which quartile of all buckets its count lies,
 and the text's length on a logarithmic scale. Copies have equal digests, and the
 more text two documents share, the fewer buckets change quartile.
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BUCKETS = 256
+BUCKETS = 512
 # Cost of a bucket moving by 0 to 3 quartiles, and its mean for unrelated texts.
 _STEP_COST = np.array([0, 1, 2, 6])
 _UNRELATED = BUCKETS * (6 * 1 + 4 * 2 + 2 * 6) / 16
@@ -28,10 +30,11 @@ def digest(text: str | None) -> str:
     """The fingerprint of one text, as hexadecimal digits; null counts as empty."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     counts = np.zeros(BUCKETS, np.int64)
-    for at in range(0, max(len(data) - 2, 0), _PIECE):
-        piece = data[at:at + _PIECE + 2].astype(np.uint32)
-        mixed = piece[:-2] * np.uint32(0x9E3779B1) + piece[1:-1] * np.uint32(0x85EBCA77) + piece[2:] * np.uint32(0xC2B2AE3D)
-        counts += np.bincount((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(24), minlength=BUCKETS)
+    for at in range(0, max(len(data) - 4, 0), _PIECE):
+        piece = data[at:at + _PIECE + 4].astype(np.uint32)
+        mixed = piece[:-4] * np.uint32(0x9E3779B1) + piece[2:-2] * np.uint32(0x85EBCA77) + piece[4:] * np.uint32(0xC2B2AE3D)
+        mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F)
+        counts += np.bincount(mixed >> np.uint32(32 - BUCKETS.bit_length() + 1), minlength=BUCKETS)
     quartiles = np.sort(counts)[[BUCKETS // 4 - 1, BUCKETS // 2 - 1, 3 * BUCKETS // 4 - 1]]
     codes = (counts[:, None] > quartiles).sum(axis=1).astype(np.uint8).reshape(-1, 4)
     packed = codes[:, 0] << 6 | codes[:, 1] << 4 | codes[:, 2] << 2 | codes[:, 3]
