@@ -10,28 +10,30 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Whitespace other than the plain space, tab and line ends.
-_RARE_SPACE = "\x0b\x0c\x1c-\x1f\x85   -     　"
+_RARE_SPACE = "\x0b\x0c\x1c-\x1f\x85\xa0  -     　"
 # A space that does not stand directly before a word: there a cut could part
 # a run of whitespace that the tokenizer treats as one.
 _UNSAFE = f"[ ](?:[ \t\r\n]|$)|[{_RARE_SPACE}]|\\A "
 
 # A word of Latin letters (lower-case ones where the tokenizer changes case), and
-# a mark that ends it.
+# a mark that ends it; where line ends count, perhaps the next line's first word.
 _LATIN_WORD = {
-    "attached": re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)"),
-    "dropped": re.compile("([a-zß-öø-ÿ]+)([.,]?)"),
+    "attached": re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)(?:\n([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?))?"),
+    "dropped": re.compile("([a-zß-öø-ÿ]+)([.,]?)()()"),
 }
 # Byte-level models write each byte as a printable character: most bytes as the
 # character of the same number, the others as the characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_BYTE_SYMBOLS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class TextEncoder:
@@ -41,7 +43,7 @@ class TextEncoder:
     are ordinary text, and no special tokens are added.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -49,7 +51,7 @@ class TextEncoder:
         with open(path, encoding="utf-8") as handle:
             spec = json.load(handle)
         self._mode = _space_rule(spec)
-        self._marks = {mark: self._encode([mark])[0] for mark in ("", ".", ",")}
+        self._marks = {mark: self._encode([mark])[0] for mark in ("", ".", ",", "\n")}
         self._max_words = max_words
         self._forget()
 
@@ -80,21 +82,24 @@ class TextEncoder:
                 rest.append(len(out))
                 out.append(word)
                 continue
-            letters, mark = match.groups()
-            slot = known(letters) if mark else None
-            if slot is None:
-                ids = [t.id for t in model(letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS))]
-            else:
-                ids = self._ids[self._starts[slot]:self._starts[slot + 1]].tolist()
-            out.append(ids + self._marks[mark])
+            letters, mark, line, more = match.groups()
+            ids = self._letters(letters, known, model) if mark or line else _ids(model, letters)
+            ids = ids + self._marks[mark]
+            if line:
+                ids += self._marks["\n"] + self._letters(line, known, model) + self._marks[more]
+            out.append(ids)
         for place, ids in zip(rest, self._encode([out[i] for i in rest]), strict=True):
             out[place] = ids
         return out
 
+    def _letters(self, letters: str, known: Callable, model: Callable) -> list[int]:
+        slot = known(letters)
+        return _ids(model, letters) if slot is None else self._ids[self._starts[slot]:self._starts[slot + 1]].tolist()
+
     def _slots_of(self, words: list[str]) -> np.ndarray:
         """Slot of every word, encoding those not met before."""
         get = self._slots.get
-        slots = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+        slots = np.fromiter(map(get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(slots < 0)
         if len(missing):
             first = len(self._slots)
@@ -102,7 +107,7 @@ class TextEncoder:
             encoded = self._encode_new(new)
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
             total = int(lengths.sum())
-            flat = np.fromiter((i for e in encoded for i in e), np.int32, total)
+            flat = np.fromiter(chain.from_iterable(encoded), np.int32, total)
             self._ids = _room(self._ids, self._used, total)
             self._ids[self._used:self._used + total] = flat
             self._starts = _room(self._starts, first + 1, len(new))
@@ -145,7 +150,7 @@ class TextEncoder:
         bounds = parts.offsets.to_numpy().astype(np.int64)
         words = parts.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64)
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self._mode == "dropped":
             slots = self._slots_of(distinct)[codes]
         else:
@@ -161,6 +166,12 @@ class TextEncoder:
         return ids, running[bounds[1:]] - running[bounds[:-1]]
 
 
+def _ids(model: Callable, letters: str) -> list[int]:
+    if letters.isascii():
+        return [t.id for t in model(letters.replace(" ", _BYTE_SYMBOLS[32]))]
+    return [t.id for t in model(letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS))]
+
+
 def _room(array: np.ndarray, used: int, more: int) -> np.ndarray:
     if used + more <= len(array):
         return array

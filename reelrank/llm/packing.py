@@ -68,23 +68,23 @@ def cut_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[P
 
 def _best_pattern(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> np.ndarray:
     """The most valuable multiset of ``sizes`` that fits, by dynamic programming."""
-    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    value = np.full(capacity + 1, -np.inf)
+    value[sizes] = worth
+    # best[capacity - room] is the most that fits in room; so kept, all choices of
+    # a last piece are one sum of two slices.
+    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     for room in range(1, capacity + 1):
-        fits = int(np.searchsorted(sizes, room, "right"))
-        best[room], last[room] = best[room - 1], -1
-        if fits:
-            values = best[room - sizes[:fits]] + worth[:fits]
-            top = int(np.argmax(values))
-            if values[top] > best[room] + 1e-12:
-                best[room], last[room] = values[top], top
-    column, room = np.zeros(len(sizes)), capacity
-    while room > 0:
-        if last[room] < 0:
-            room -= 1
+        choices = best[capacity - room + 1:] + value[1:room + 1]
+        top = int(choices.argmax())
+        if choices[top] > best[capacity - room + 1]:
+            best[capacity - room], last[room] = choices[top], top + 1
         else:
-            column[last[room]] += 1
-            room -= sizes[last[room]]
-    return column
+            best[capacity - room] = best[capacity - room + 1]
+    taken, room = np.zeros(capacity + 1), capacity
+    while room > 0:
+        taken[last[room]] += last[room] > 0
+        room -= max(int(last[room]), 1)
+    return taken[sizes]
 
 
 def _pieces(df: DataFrame, tokenizer_path: str, end_id: int, length: int) -> DataFrame:
