@@ -26,12 +26,12 @@ JOBS = {
                    "extract_title_fields", "extract_summaries", "harvest_metadata"]),
         (feedback, ["parse_rating_events", "classify_rating_changes", "upsert_app_ratings",
                     "apply_rating_updates", "stale_users", "onboarding_status", "elicit_ratings",
-                    "register_users", "colliding_user_ids"]),
+                    "register_users", "colliding_user_ids", "append_onboarding_ratings", "find_account"]),
         (streams, ["stream_ratings", "stream_onboarding_gate", "stream_refresh"]),
         (experiment, ["run_experiment", "tune_als_grid", "predict_holdout", "mean_baseline_rmse",
-                      "recommend_all_users", "unseen_recommendations", "save_and_reload_model"]),
+                      "recommend_all_users", "unseen_recommendations", "save_and_reload_model", "evaluate_recommendations"]),
         (serving, ["train_serving_model", "refresh_recommendations", "onboard_users", "user_report",
-                   "user_history", "onboarding_candidates"]),
+                   "user_history", "onboarding_candidates", "serve_saved_model", "recommend_from_catalog"]),
     ]
     for name in names
 }

@@ -12,7 +12,11 @@ INT32_MAX = 2147483647
 
 # A plain decimal as written in the rating file: digits, optionally a point
 # and more digits. No sign, comma, exponent or NaN.
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+
+# Any decimal number: with a sign, a leading or trailing point, or an exponent,
+# but no type suffix, hexadecimal digits, NaN or infinity.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,11 +30,11 @@ def positive_int32(c: str | Column) -> Column:
 
 
 def rating_number(c: str | Column) -> Column:
-    """The rating text, blanks trimmed, read as a double; NULL when unreadable.
-
-    NaN and infinities read as numbers here; ``finite`` rejects them.
-    """
-    return F.trim(_col(c)).try_cast("double")
+    """The text, blanks trimmed, read as a double; NULL unless it is a decimal
+    number that a float can hold."""
+    text = F.trim(_col(c))
+    value = F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return F.when(finite(value.cast("float")), value)
 
 
 def finite(c: str | Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import lower_all, sanitize
+from reelrank.functions.values import rating_number
 
 META_FIELDS = ["title", "year", "poster", "rating", "summary", "time", "genres"]
 
@@ -60,7 +61,7 @@ def conform_catalog(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("imdb_id").try_cast("int").alias("imdb_id"),
         "movie_id", "title", "year", "poster",
-        F.col("rating").try_cast("float").alias("site_rating"),
+        rating_number("rating").cast("float").alias("site_rating"),
         "summary", "time",
         lower_all("genres").alias("genres"))
 

@@ -7,17 +7,23 @@ MLlib needs 32-bit ids, which the cleaning step guarantees.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.session import ensure_checkpoint_dir
+from reelrank.sources.writers import latest_version_path, mark_committed, new_version_path
 
-# At least this many ratings per ALS block; small inputs still get 2 blocks.
-RATINGS_PER_BLOCK = 50_000
-MAX_BLOCKS = 2000
+# Blocks that users and movies are dealt over when a job names no other number.
+# The start values depend on it, so it never follows the cores or the data's size;
+# a log of billions of ratings wants more, set in the preset.
+BLOCKS = 10
+# Most users and movies that one task scores against each other.
+USERS_AT_ONCE, MOVIES_AT_ONCE = 2048, 4096
 
 
 @dataclass(frozen=True)
@@ -27,16 +33,13 @@ class AlsPreset:
     rank: int
     max_iter: int
     reg_param: float
-    seed: int | None = None
-    blocks: int | None = None
-
-    def with_blocks(self, blocks: int) -> "AlsPreset":
-        return replace(self, blocks=blocks)
+    seed: int = 432
+    blocks: int = BLOCKS
 
 
 # Presets of the recommender: the offline experiment's final model, the
 # serving model retrained on feedback, and the onboarding model.
-FINAL = AlsPreset(rank=20, max_iter=8, reg_param=0.14, seed=432)
+FINAL = AlsPreset(rank=20, max_iter=8, reg_param=0.14)
 SERVING = AlsPreset(rank=20, max_iter=8, reg_param=0.14)
 ONBOARDING = AlsPreset(rank=10, max_iter=50, reg_param=0.15)
 
@@ -46,23 +49,13 @@ GRID_REG_PARAMS = (0.10, 0.12, 0.14, 0.16)
 GRID_MAX_ITERS = (4, 6, 8)
 
 
-def blocks_for(n_ratings: int, parallelism: int) -> int:
-    """ALS user/item block count: one per core, unless the data is so small
-    that per-block overhead dominates (fewer than RATINGS_PER_BLOCK each)."""
-    return max(2, min(MAX_BLOCKS, parallelism, n_ratings // RATINGS_PER_BLOCK))
-
-
 def als_estimator(preset: AlsPreset) -> ALS:
     """An unfitted MLlib ALS configured from a preset."""
     als = ALS(rank=preset.rank, maxIter=preset.max_iter, regParam=preset.reg_param,
               userCol="user_id", itemCol="movie_id", ratingCol="rating",
               nonnegative=True, implicitPrefs=False, coldStartStrategy="drop",
-              checkpointInterval=10)
-    if preset.seed is not None:
-        als.setSeed(preset.seed)
-    if preset.blocks:
-        als.setNumUserBlocks(preset.blocks).setNumItemBlocks(preset.blocks)
-    return als
+              checkpointInterval=10, seed=preset.seed)
+    return als.setNumUserBlocks(preset.blocks).setNumItemBlocks(preset.blocks)
 
 
 def als_input(ratings: DataFrame) -> DataFrame:
@@ -81,9 +74,6 @@ def train_als(ratings: DataFrame, preset: AlsPreset) -> ALSModel:
     ensure_checkpoint_dir(ratings.sparkSession)
     data = als_input(ratings).persist()
     try:
-        if preset.blocks is None:
-            parallelism = ratings.sparkSession.sparkContext.defaultParallelism
-            preset = preset.with_blocks(blocks_for(data.count(), parallelism))
         return als_estimator(preset).fit(data)
     finally:
         data.unpersist()
@@ -105,143 +95,90 @@ def rmse(predictions: DataFrame, label: str = "rating", prediction: str = "predi
                            F.count(F.lit(1)).alias("n_scored"))
 
 
-def _by_score(a: Column, b: Column) -> Column:
-    """Comparator: higher score first, then smaller movie_id."""
-    return (F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1)
-            .when(a["movie_id"] < b["movie_id"], -1).when(a["movie_id"] > b["movie_id"], 1)
-            .otherwise(0))
-
-
-def _ranked_lists(recs: DataFrame) -> DataFrame:
-    lists = F.transform("recommendations",
-                        lambda r: F.struct(r["movie_id"].alias("movie_id"),
-                                           r["rating"].cast("float").alias("score")))
-    return recs.select(F.col("user_id"), F.array_sort(lists, _by_score).alias("recommendations"))
-
-
-def _deep_lists(model: ALSModel, users: DataFrame, depth: int) -> DataFrame:
-    """Each user's ``depth`` best-scored items, sorted by (score desc, movie_id)."""
-    return _ranked_lists(model.recommendForUserSubset(users, depth))
-
+def top_movies(model: ALSModel, users: DataFrame, k: int, candidates: DataFrame | None = None,
+               excluded: DataFrame | None = None) -> DataFrame:
+    """Each user's ``k`` best movies: user_id, rank, movie_id and score.
 
-LIST_SCHEMA = "user_id INT, recommendations ARRAY<STRUCT<movie_id: INT, score: FLOAT>>"
-
-
-def _exact_top(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
-    """Top-k lists ordered by score descending, then movie_id, ties exact.
-
-    MLlib keeps the best ``depth`` scores per user but cuts a run of equal
-    scores arbitrarily. Lists are fetched deeper than k; a user's list is
-    settled when its last fetched score is below its k-th score (every item
-    tied with the k-th is then present) or the list holds every item. Only
-    unsettled users are fetched again, four times deeper. Each round's lists
-    are checkpointed to the shared folder, so the result is fixed.
+    Ordered by score descending, then movie_id. Only ``candidates`` (movie_id)
+    take part, if given, and never a user's own ``excluded`` (user_id, movie_id).
+    Users the model doesn't know get no rows. Blocks of users meet blocks of
+    movies; each pair of blocks is scored in one task and leaves k rows for each
+    user, so neither long histories nor tied scores lengthen a list.
     """
-    spark = users.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_items = model.itemFactors.count()
-    if n_items == 0 or k <= 0:
-        return spark.createDataFrame([], LIST_SCHEMA)
-    pending = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
-    depth = min(2 * k, n_items)
-    parts = []
-    while True:
-        lists = _deep_lists(model, pending, depth).checkpoint(eager=True)
-        recs = F.col("recommendations")
-        full = (F.size(recs) >= depth) & F.lit(depth < n_items)
-        last = F.try_element_at(recs, F.lit(depth))["score"]
-        kth = F.try_element_at(recs, F.lit(min(k, depth)))["score"]
-        settled = ~(full & F.coalesce(last >= kth, F.lit(False)))
-        parts.append(lists.where(settled).select("user_id", F.slice(recs, 1, k).alias("recommendations")))
-        pending = lists.where(~settled).select("user_id")
-        if depth >= n_items or pending.isEmpty():
-            break
-        depth = min(depth * 4, n_items)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    known = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
+    wanted = known.join(users.select(F.col("user_id").cast("bigint").alias("user_id")).distinct(), "user_id", "left_semi")
+    movies = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
+    if candidates is not None:
+        movies = movies.join(candidates.select("movie_id").distinct(), "movie_id", "left_semi")
+    user_blocks = 1 + model.userFactors.count() // USERS_AT_ONCE
+    movie_blocks = 1 + model.itemFactors.count() // MOVIES_AT_ONCE
+    user_block = F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).alias("user_block")
+    movie_block = F.pmod(F.xxhash64("movie_id"), F.lit(movie_blocks)).alias("movie_block")
+    every = lambda n, name: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))).alias(name)
+    tasks = wanted.select("user_id", "features", user_block, every(movie_blocks, "movie_block"))
+    if excluded is None:
+        tasks = tasks.withColumn("barred", F.lit(None).cast("array<bigint>"))
+    else:
+        barred = (excluded.select(F.col("user_id").cast("bigint").alias("user_id"), "movie_id", movie_block)
+                  .groupBy("user_id", "movie_block").agg(F.collect_set("movie_id").alias("barred")))
+        tasks = tasks.join(barred, ["user_id", "movie_block"], "left")
+    offers = movies.select("movie_id", "features", movie_block, every(user_blocks, "user_block"))
+    best = (tasks.groupBy("user_block", "movie_block").cogroup(offers.groupBy("user_block", "movie_block"))
+            .applyInPandas(lambda u, m: _best_of_block(u, m, k), "user_id bigint, movie_id bigint, score float"))
+    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
+    return (best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "movie_id", "score"))
+
+
+def _best_of_block(users: pd.DataFrame, movies: pd.DataFrame, k: int) -> pd.DataFrame:
+    found: dict[str, list] = {"user_id": [], "movie_id": [], "score": []}
+    if len(users) and len(movies):
+        movies = movies.sort_values("movie_id")
+        ids, factors = movies["movie_id"].to_numpy(), np.stack(movies["features"].to_numpy()).astype(np.float64)
+        for user, features, barred in zip(users["user_id"], users["features"], users["barred"], strict=True):
+            # Summed factor by factor, so that equal movies get equal scores.
+            scores = np.zeros(len(ids))
+            for value, column in zip(features, factors.T, strict=True):
+                scores += value * column
+            scores = scores.astype(np.float32)
+            if barred is not None:
+                scores[np.isin(ids, barred)] = -np.inf
+            top = np.argsort(-scores, kind="stable")[:k]
+            top = top[scores[top] > -np.inf]
+            found["user_id"].append(np.full(len(top), user))
+            found["movie_id"].append(ids[top])
+            found["score"].append(scores[top])
+    kinds = {"user_id": np.int64, "movie_id": np.int64, "score": np.float32}
+    return pd.DataFrame({name: np.concatenate(found[name]) if found[name] else np.empty(0, kind) for name, kind in kinds.items()})
+
+
+def as_lists(ranked: DataFrame) -> DataFrame:
+    """One row for each user of ``top_movies``: user_id and its recommendations in order."""
+    entry = F.struct("rank", F.col("movie_id").cast("int").alias("movie_id"), "score")
+    lists = ranked.groupBy("user_id").agg(F.array_sort(F.collect_list(entry)).alias("ranked"))
+    return lists.select(F.col("user_id").cast("int").alias("user_id"), F.transform(
+        "ranked", lambda r: F.struct(r["movie_id"].alias("movie_id"), r["score"].alias("score"))).alias("recommendations"))
 
 
 def recommend_all(model: ALSModel, k: int) -> DataFrame:
     """Top-k lists for every trained user: (user_id, recommendations).
 
-    Lists are ordered by score descending, then movie_id, with ties at the
-    k-th place resolved by movie_id. Items a user has rated may appear and
-    scores are not clipped, as the model gives them.
+    Movies a user has rated may appear and scores are not clipped.
     """
-    return _exact_top(model, model.userFactors.select(F.col("id").alias("user_id")), k)
+    return recommend_for(model, model.userFactors.select(F.col("id").alias("user_id")), k)
 
 
 def recommend_for(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
-    """Top-k lists for the given users; users the model never saw get none.
-
-    Scores only the requested users against all items (cheaper than scoring
-    every user and filtering afterwards). Ordering as in ``recommend_all``.
-    """
-    return _exact_top(model, users, k)
+    """Top-k lists for the given users; users the model never saw get none."""
+    return as_lists(top_movies(model, users, k))
 
 
 def recommend_unseen(model: ALSModel, users: DataFrame, candidates: DataFrame, rated: DataFrame,
                      movies: DataFrame, k: int) -> DataFrame:
-    """Top k candidate movies in ``movies`` that each user has not rated.
-
-    ``candidates`` are the movies the model was trained on. Exact without
-    turning every (user, movie) score into a row: a user needs at most
-    k + (their rated catalogued candidates) + (uncatalogued candidates) of
-    their best-scored candidates. Users are grouped by that need rounded up
-    to a power of two and each group gets one ``recommendForUserSubset``
-    call, so the output stays near k rows per user even when some users rated
-    thousands of movies. Ranks order by score descending, then movie_id; a
-    user whose fetched list ends in a score tied with their k-th unseen score
-    is fetched again, four times deeper.
-    """
-    spark = users.sparkSession
-    ensure_checkpoint_dir(spark)
+    """Top k of the ``candidates`` in ``movies`` that each user has not rated."""
     titles = movies.select("movie_id", "title")
-    n_candidates = max(candidates.count(), 1)
-    uncatalogued = candidates.join(titles, "movie_id", "left_anti").count()
-    excluded = (rated.join(candidates, "movie_id", "left_semi").join(titles, "movie_id", "left_semi")
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated")))
-    need = (users.join(excluded, "user_id", "left")
-            .select("user_id", (F.lit(k + uncatalogued) + F.coalesce("n_rated", F.lit(0))).alias("need")))
-    cap = F.lit(n_candidates)
-    tier = F.least(F.pow(F.lit(2), F.ceil(F.log2("need"))).cast("int"), cap)
-    pending = need.select("user_id", tier.alias("tier")).checkpoint(eager=True)
-    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
-    parts = []
-    while True:
-        tiers = sorted(r["tier"] for r in pending.select("tier").distinct().collect())
-        if not tiers:
-            break
-        lists = None
-        for t in tiers:
-            part = _deep_lists(model, pending.where(F.col("tier") == t), t).withColumn("tier", F.lit(t))
-            lists = part if lists is None else lists.unionByName(part)
-        lists = (lists.withColumn("last_score", F.try_element_at("recommendations", F.lit(-1))["score"])
-                 .withColumn("full", (F.size("recommendations") >= F.col("tier")) & (F.col("tier") < cap))
-                 .checkpoint(eager=True))
-        flat = lists.select("user_id", F.explode("recommendations").alias("r")).select(
-            "user_id", F.col("r.movie_id").cast("bigint").alias("movie_id"), F.col("r.score").alias("score"))
-        ranked = (flat.join(rated, ["user_id", "movie_id"], "left_anti").join(titles, "movie_id")
-                  .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k))
-        kth = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_top"), F.min("score").alias("kth"))
-        status = lists.select("user_id", "tier", "last_score", "full").join(kth, "user_id", "left")
-        short = F.coalesce(F.col("n_top"), F.lit(0)) < k
-        tied = F.coalesce(F.col("last_score") >= F.col("kth"), F.lit(False))
-        again = (status.where(F.col("full") & (short | tied))
-                 .select("user_id", F.least(F.col("tier") * 4, cap).alias("tier")).checkpoint(eager=True))
-        parts.append(ranked.join(again.select("user_id"), "user_id", "left_anti"))
-        pending = again
-        if pending.isEmpty():
-            break
-    if not parts:
-        return spark.createDataFrame([], "user_id INT, rank INT, movie_id BIGINT, title STRING, score FLOAT")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(F.col("user_id").cast("int").alias("user_id"),
-                      F.col("rank").cast("int").alias("rank"), "movie_id", "title", "score")
+    ranked = top_movies(model, users, k, candidates.join(titles, "movie_id", "left_semi"), rated)
+    return ranked.join(titles, "movie_id").select(F.col("user_id").cast("int").alias("user_id"), "rank", "movie_id", "title", "score")
 
 
 def flatten_lists(lists: DataFrame) -> DataFrame:
@@ -267,11 +204,17 @@ def factor_table(model: ALSModel) -> DataFrame:
 
 
 def save_model(model: ALSModel, path: str) -> str:
-    """Save, replacing whatever is at ``path`` (a plain save would fail)."""
-    model.write().overwrite().save(path)
+    """Save as the newest version below ``path``, which ``load_model`` reads."""
+    spark = model.userFactors.sparkSession
+    target = new_version_path(spark, path)
+    model.save(target)
+    mark_committed(spark, target)
     return path
 
 
 def load_model(path: str) -> ALSModel:
-    """Load a model written by ``save_model``."""
-    return ALSModel.load(path)
+    """The newest model that ``save_model`` has written below ``path``."""
+    found = latest_version_path(SparkSession.active(), path)
+    if found is None:
+        raise FileNotFoundError(f"no model is saved below {path}")
+    return ALSModel.load(found)

@@ -16,6 +16,7 @@ from reelrank.functions.values import (epoch_seconds_to_timestamp, finite,
                                        hash_bucket, is_half_star,
                                        is_plain_decimal, positive_int32,
                                        rating_number)
+from reelrank.operators.ordinal import with_ordinal
 
 TRIPLE = ["user_id", "movie_id", "rating"]
 
@@ -47,20 +48,18 @@ def latest_rating_per_pair(raw: DataFrame) -> DataFrame:
     """Each user's current rating of each movie: the latest typed log entry.
 
     Latest = greatest ts (a NULL ts is older than any value), then the greater
-    rating. One aggregate with a struct max, so the reduction is partial on
-    the map side and needs one shuffle on the pair.
+    rating. Both steps aggregate plain numbers, so they hash rows and reduce
+    them before the shuffle.
     """
     value = rating_number("rating")
+    oldest = -(1 << 63)
     typed = (raw.where(positive_int32("user_id") & positive_int32("movie_id") & finite(value))
              .select(F.col("user_id").cast("int").alias("user_id"), "movie_id",
-                     value.cast("float").alias("rating"), "ts"))
-    order_key = F.struct(F.col("ts").isNotNull().alias("has_ts"),
-                         F.coalesce("ts", F.lit(0)).alias("ts0"),
-                         F.col("rating").alias("rating"),
-                         F.col("ts").alias("ts"))
-    latest = typed.groupBy("user_id", "movie_id").agg(F.max(order_key).alias("m"))
-    return latest.select("user_id", "movie_id", F.col("m.rating").alias("rating"),
-                         epoch_seconds_to_timestamp("m.ts").alias("rated_at"))
+                     value.cast("float").alias("rating"), F.coalesce("ts", F.lit(oldest)).alias("ts")))
+    per_time = typed.groupBy("user_id", "movie_id", "ts").agg(F.max("rating").alias("rating"))
+    latest = per_time.groupBy("user_id", "movie_id").agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))
+    return latest.select("user_id", "movie_id", "rating",
+                         epoch_seconds_to_timestamp(F.when(F.col("ts") > oldest, F.col("ts"))).alias("rated_at"))
 
 
 def rating_matrix_profile(ratings: DataFrame) -> DataFrame:
@@ -131,6 +130,24 @@ def sample_ratings(ratings: DataFrame, fraction: float = 0.001, seed: int = 100)
     return ratings.where(hash_bucket(seed, "user_id", "movie_id") < cutoff)
 
 
+def most_rated_unseen(ratings: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """For each user the k movies with the most ratings that the user has not
+    rated: user_id and movie_id. Ties go to the smaller movie_id.
+
+    A user who has rated n movies finds k others among the first n + k, so each
+    user is only compared with that many of the ranked movies.
+    """
+    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("n"))
+    ranked = with_ordinal(counts, [F.desc("n"), F.asc("movie_id")], "place").select("movie_id", "place")
+    rated = ratings.select("user_id", "movie_id").distinct().join(users, "user_id", "left_semi").join(ranked, "movie_id")
+    seen = rated.groupBy("user_id").agg(F.array_sort(F.collect_list("place")).alias("seen"))
+    # The place of the i-th movie not seen is i plus the seen places up to it.
+    step = lambda s, p: F.when(p <= s, s + 1).otherwise(s)
+    every = users.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("i")).join(seen, "user_id", "left")
+    place = F.aggregate(F.coalesce("seen", F.array().cast("array<bigint>")), F.col("i").cast("bigint"), step)
+    return every.select("user_id", place.alias("place")).join(ranked, "place").select("user_id", "movie_id")
+
+
 def split_ratings(ratings: DataFrame, train_fraction: float = 0.8, seed: int = 123) -> DataFrame:
     """Label each row train or test by md5 bucket; a pair never straddles parts."""
     cutoff = int(round(10000 * train_fraction))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog as C
-from reelrank.session import work_path
+from reelrank.session import dataset_path
 from reelrank.sources.tables import read_table
 from reelrank.sources.writers import (export_csv, publish_version,
                                       read_csv, replace_table)
@@ -34,18 +34,17 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_catalog(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Build the catalog and publish it as a new complete version."""
-    root = out_root or work_path(spark, "catalog")
+    root = out_root or dataset_path(spark, data_dir, "catalog")
     path = publish_version(catalog(spark, data_dir), root)
     return spark.read.parquet(path)
 
 
 def load_movies_with_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join movies to their links and write the typed movie table."""
-    out = out_dir or work_path(spark, "ingest")
+    out = out_dir or dataset_path(spark, data_dir, "ingest")
     joined = C.load_movies_with_links(read_table(spark, data_dir, "movies"),
                                       read_table(spark, data_dir, "links"))
-    replace_table(joined, f"{out}/movies_with_links")
-    return spark.read.parquet(f"{out}/movies_with_links")
+    return spark.read.parquet(replace_table(joined, f"{out}/movies_with_links"))
 
 
 def align_items_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +102,9 @@ def browse_catalog(spark: SparkSession, data_dir: str, genre: str | None = BROWS
 
 def export_catalog_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the catalog as CSV and read the export back with its schema."""
-    path = out_dir or work_path(spark, "export", "catalog_csv")
-    export_csv(C.catalog_for_csv(catalog(spark, data_dir)), path)
-    return read_csv(spark, path, CSV_CATALOG_SCHEMA)
+    path = out_dir or dataset_path(spark, data_dir, "export", "catalog_csv")
+    written = export_csv(C.catalog_for_csv(catalog(spark, data_dir)), path)
+    return read_csv(spark, written, CSV_CATALOG_SCHEMA)
 
 
 def shared_imdb_links(spark: SparkSession, data_dir: str) -> DataFrame:

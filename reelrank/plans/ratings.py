@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import ratings as R
-from reelrank.session import work_path
+from reelrank.session import dataset_path
 from reelrank.sources.tables import read_table
 from reelrank.sources.writers import replace_table
 
@@ -101,20 +101,18 @@ def ingest_rating_log(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Both outputs are replaced on a rerun. Returns the typed table as written.
     """
-    out = out_dir or work_path(spark, "ingest")
+    out = out_dir or dataset_path(spark, data_dir, "ingest")
     valid, rejected = R.validate_rating_log(read_table(spark, data_dir, "rating_log"))
     replace_table(rejected, f"{out}/rating_quarantine")
-    replace_table(valid, f"{out}/ratings")
-    return spark.read.parquet(f"{out}/ratings")
+    return spark.read.parquet(replace_table(valid, f"{out}/ratings"))
 
 
 def ingest_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the tag log (text untouched) and write it; a rerun replaces it."""
-    out = out_dir or work_path(spark, "ingest")
+    out = out_dir or dataset_path(spark, data_dir, "ingest")
     tags = read_table(spark, data_dir, "tag_log").select(
         "user_id", "movie_id", "tag", F.timestamp_seconds("ts").alias("tagged_at"))
-    replace_table(tags, f"{out}/tags")
-    return spark.read.parquet(f"{out}/tags")
+    return spark.read.parquet(replace_table(tags, f"{out}/tags"))
 
 
 # DuckDB statements of the same results, over views named like the tables.

@@ -16,9 +16,10 @@ from reelrank.operators import feedback as FB
 from reelrank.operators import model as M
 from reelrank.operators import ratings as R
 from reelrank.operators.ordinal import with_ordinal
-from reelrank.session import work_path
+from reelrank.plans.catalog import catalog
+from reelrank.session import dataset_path
 from reelrank.sources.tables import read_table
-from reelrank.sources.writers import publish_version
+from reelrank.sources.writers import latest_version_path, publish_version
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +37,34 @@ def serving_data(spark: SparkSession, data_dir: str, app_ratings: DataFrame | No
 def train_serving_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the serving model, save it, and return its factor tables."""
     model = M.train_als(serving_data(spark, data_dir), M.SERVING)
-    path = M.save_model(model, model_path or work_path(spark, "models", "serving"))
+    path = M.save_model(model, model_path or dataset_path(spark, data_dir, "models", "serving"))
     return M.factor_table(M.load_model(path))
 
 
+def serve_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each app user's top 8 from the saved serving model, with titles and genres.
+
+    The model is trained and saved only when none is there, so later runs answer
+    from the same factors, whatever ratings have arrived since.
+    """
+    path = model_path or dataset_path(spark, data_dir, "models", "serving")
+    if latest_version_path(spark, path) is None:
+        M.save_model(M.train_als(serving_data(spark, data_dir), M.SERVING), path)
+    users = FB.registered_ids(read_table(spark, data_dir, "app_users"))
+    movies = read_table(spark, data_dir, "movies").select("movie_id", "title", "genres")
+    return M.top_movies(M.load_model(path), users, SERVED_K).join(movies, "movie_id").select(
+        "user_id", "rank", "movie_id", "title", "genres", "score")
+
+
+def recommend_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app user's eight best movies that have a catalog entry to show."""
+    model = M.train_als(serving_data(spark, data_dir), M.SERVING)
+    entries = catalog(spark, data_dir).select("movie_id", "title", "year", "poster", "site_rating")
+    users = FB.registered_ids(read_table(spark, data_dir, "app_users"))
+    return M.top_movies(model, users, SERVED_K, entries).join(entries, "movie_id").select(
+        "user_id", "rank", "movie_id", "title", "year", "poster", "site_rating", "score")
+
+
 def publish_lists(model, users: DataFrame, root: str, k: int = SERVED_K,
                   version: int | None = None) -> str:
     """Compute k-item lists for the users and publish them as a new version."""
@@ -55,7 +80,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, out_root: str |
     Readers switch to the new version once it is committed; a failed run
     leaves the previous version in place.
     """
-    root = out_root or work_path(spark, "recommendations")
+    root = out_root or dataset_path(spark, data_dir, "recommendations")
     data = serving_data(spark, data_dir).persist()
     try:
         profile = R.rating_matrix_profile(data).collect()[0].asDict()

@@ -1,13 +1,13 @@
 """Session helpers: building a session and locating the shared work folder.
 
 Written tables, published versions and lineage checkpoints all live below the
-folder the cluster names in ``spark.checkpoint.dir``. The library never picks a
-machine-local folder on its own: callers (or tests) set that setting.
+folder the cluster names in ``spark.checkpoint.dir``. Where it is not set,
+they live below the configured warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -43,23 +43,13 @@ def build_session(app_name: str = "reelrank", master: str | None = None,
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder: ``spark.checkpoint.dir``, else the context's
-    checkpoint folder set with ``setCheckpointDir``; raises when neither is."""
+    checkpoint folder, else the warehouse folder the session is set to."""
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext._jsc.sc().conf().get(CHECKPOINT_CONF, "")
     if not path:
         path = spark.sparkContext.getCheckpointDir() or ""
-    if not path and spark.sparkContext.master.startswith("local"):
-        # A single-machine session with no shared folder configured: every
-        # task runs on this machine, so a scratch folder serves.
-        path = tempfile.mkdtemp(prefix="reelrank-")
-        spark.sparkContext.setCheckpointDir(path)
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; jobs write their tables and "
-            "checkpoints below that shared folder")
-    return path.rstrip("/")
+    return (path or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -76,3 +66,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for a job's written tables."""
     return "/".join([shared_dir(spark), *parts])
+
+
+def run_id(*parts: str) -> str:
+    """Stable short name for an output, from its inputs' paths."""
+    return hashlib.md5("|".join(parts).encode()).hexdigest()[:10]
+
+
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path below the shared folder for what a job makes of the tables in
+    ``data_dir``; jobs over other tables never write there."""
+    return work_path(spark, f"tables-{run_id(data_dir.rstrip('/'))}", *parts)

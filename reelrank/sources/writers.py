@@ -57,6 +57,29 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def _claim_version(spark: SparkSession, root: str) -> int:
+    """The next version number below ``root``, taken by this writer alone: of
+    several writers, only one can create a number's marker file."""
+    existing = list_versions(spark, root, committed_only=False)
+    version = (existing[-1] + 1) if existing else 1
+    while True:
+        marker, fs = _fs(spark, f"{root.rstrip('/')}/_claims/{version:010d}")
+        if fs.createNewFile(marker):
+            return version
+        version += 1
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Declare a version complete whose writer leaves no marker itself."""
+    marker, fs = _fs(spark, f"{path}/_SUCCESS")
+    fs.createNewFile(marker)
+
+
+def new_version_path(spark: SparkSession, root: str) -> str:
+    """The folder of a version that this writer alone may write."""
+    return version_path(root, _claim_version(spark, root))
+
+
 def publish_version(df: DataFrame, root: str, version: int | None = None) -> str:
     """Write ``df`` as a new complete version below ``root``; return its path.
 
@@ -66,8 +89,7 @@ def publish_version(df: DataFrame, root: str, version: int | None = None) -> str
     """
     spark = df.sparkSession
     if version is None:
-        existing = list_versions(spark, root, committed_only=False)
-        version = (existing[-1] + 1) if existing else 1
+        version = _claim_version(spark, root)
     path = version_path(root, version)
     if is_committed(spark, path):
         return path
@@ -85,9 +107,12 @@ def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> Da
 
 
 def replace_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` over ``path``; a rerun replaces the output, never doubles it."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Publish ``df`` as the table's newest version below ``path``; return where it lies.
+
+    A rerun replaces what readers see and never doubles it, and earlier versions
+    stay for those who still read them.
+    """
+    return publish_version(df, path)
 
 
 CSV_OPTIONS = {
@@ -101,13 +126,15 @@ CSV_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """UTF-8 CSV folder with a header row; quotes inside fields are doubled.
+    """UTF-8 CSV with a header row as the newest version below ``path``; return
+    its folder. Quotes inside fields are doubled.
 
     Leading and trailing blanks are written as they are (Spark trims them on
     write by default), so text fields read back unchanged.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return path
+    target = version_path(path, _claim_version(df.sparkSession, path))
+    df.write.options(**CSV_OPTIONS).csv(target)
+    return target
 
 
 # Marker the CSV parser substitutes for an unquoted empty field on read. An

@@ -64,16 +64,16 @@ def test_implicit_paragraph_and_item_closing():
 
 
 def test_distributed_extraction_equals_local_loop(spark, odd):
-    from reelrank.operators.harvest import latest_pages
+    from reelrank.operators.harvest import fetched_pages, newest_fetch
     from reelrank.sources.tables import read_table
     pages = read_table(spark, odd, "crawl_pages")
-    local = {r.page_id: extract_title_page(r.html) for r in latest_pages(pages, "main").collect()}
+    local = {r.page_id: extract_title_page(r.html) for r in newest_fetch(fetched_pages(pages, "main")).collect()}
     got = {r.page_id: r.asDict() for r in P.extract_title_fields(spark, odd).collect()}
     assert set(got) == set(local)
     for pid, want in local.items():
         assert {k: got[pid][k] for k in want} == want
     plots = {r.imdb_id: r for r in P.extract_summaries(spark, odd).collect()}
-    local_plots = latest_pages(pages, "plot").collect()
+    local_plots = newest_fetch(fetched_pages(pages, "plot")).collect()
     assert len(plots) == len(local_plots)
     for r in local_plots:
         assert plots[r.imdb_id].summary == extract_plot_page(r.html)["summary"]

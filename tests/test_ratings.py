@@ -93,10 +93,11 @@ def test_quality_report_counts_sum_to_input(spark, odd):
 
 def test_ingest_quarantine_plus_valid_is_input_and_rerun_replaces(spark, odd, tmp_path):
     from reelrank.sources.tables import read_table
+    from reelrank.sources.writers import read_latest
     out = str(tmp_path / "ingest")
     first = P.ingest_rating_log(spark, odd, out).count()
     again = P.ingest_rating_log(spark, odd, out).count()
-    rejected = spark.read.parquet(f"{out}/rating_quarantine")
+    rejected = read_latest(spark, f"{out}/rating_quarantine")
     assert first == again
     assert first + rejected.count() == read_table(spark, odd, "rating_log").count()
     assert rejected.where(F.col("reason").isNull()).count() == 0
