@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.llm.common import small_batches
+
 # How the published rank files split text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -76,7 +78,7 @@ def _stitched(rows: DataFrame, kind: str, size: int, overlap: int, pattern: str)
     end at boundaries of the whole text's split."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for i in range(batch.num_rows):
                 text = batch.column(2)[i].as_py()
                 for at in range(0, len(text), size):
@@ -87,7 +89,7 @@ def _stitched(rows: DataFrame, kind: str, size: int, overlap: int, pattern: str)
                         ["doc_id", "text_key", "place", "text"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             heads, tails = [], []
             for part, place in zip(batch.column(3).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 found = np.array(boundaries(part, 0, len(part), pattern))
@@ -124,7 +126,7 @@ def _stitched(rows: DataFrame, kind: str, size: int, overlap: int, pattern: str)
 def _encoded(pieces: DataFrame, kind: str, ranks_path: str, pattern: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text = encoding(ranks_path, pattern).encode_ordinary
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [np.array(encode_text(t.as_py()), "<u4").tobytes() for t in batch.column(3)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())], ["doc_id", "text_key", "place", "ids"])
 
@@ -138,7 +140,7 @@ def decode(df: DataFrame, ranks_path: str, ids_col: str = "ids", name: str = "de
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_ids = encoding(ranks_path, pattern).decode_bytes
-        for batch in batches:
+        for batch in small_batches(batches):
             out = [None if b is None else decode_ids(np.frombuffer(b, "<u4").tolist()) for b in batch.column(place).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, name])
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from reelrank.llm.common import small_batches
+
 BUCKETS = 512
 # Cost of a bucket moving by 0 to 3 quartiles, and its mean for unrelated texts.
 _STEP_COST = np.array([0, 1, 2, 6])
@@ -57,7 +59,7 @@ def with_digests(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     fields = [T.StructField(columns[f.name], T.StringType()) if f.name in columns else f for f in df.schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             arrays = [pa.array([digest(t.as_py()) for t in batch.column(i)], pa.string()) if name in columns
                       else batch.column(i) for i, name in enumerate(batch.schema.names)]
             yield pa.RecordBatch.from_arrays(arrays, [columns.get(n, n) for n in batch.schema.names])
@@ -71,7 +73,7 @@ def with_likeness(df: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame
     schema = T.StructType([*df.schema.fields, *(T.StructField(n, T.DoubleType()) for n in pairs)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             more = [pa.array([None if x is None or y is None else likeness(x, y)
                               for x, y in zip(batch.column(a).to_pylist(), batch.column(b).to_pylist(), strict=True)],
                              pa.float64()) for a, b in pairs.values()]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.bpe import SPLIT_PATTERN, encoding
-from reelrank.llm.common import with_running_total
+from reelrank.llm.common import small_batches, with_running_total
 
 
 def length_histogram(df: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -19,7 +19,7 @@ def length_histogram(df: DataFrame, ranks_path: str, text_col: str = "text", pat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text = encoding(ranks_path, pattern).encode_ordinary
-        for batch in batches:
+        for batch in small_batches(batches):
             lengths = np.fromiter((len(encode_text(t.as_py() or "")) for t in batch.column(0)), np.int64, batch.num_rows)
             found, counts = np.unique(lengths, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["n_tokens", "n_docs"])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import stored
+from reelrank.llm.common import small_batches, stored
 from reelrank.llm.encoding import text_encoder
 from reelrank.operators.ordinal import rank_within_groups
 
@@ -92,7 +92,7 @@ def _pieces(df: DataFrame, tokenizer_path: str, end_id: int, length: int) -> Dat
     null, else at the places that it lists."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, offsets = text_encoder(tokenizer_path).encode(batch.column(2))
             rows, starts, lengths, sums, totals = [], [], [], [], []
             for i, cuts in enumerate(batch.column(3).to_pylist()):

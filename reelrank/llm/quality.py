@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import stored
+from reelrank.llm.common import small_batches, stored
 
 SYMBOLS = 42
 ORDER = 4
@@ -70,7 +70,7 @@ def count_ngrams(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(MOST_NGRAMS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column(0):
                 codes = ngrams(text.as_py() or "")
                 for at in range(0, len(codes), _PIECE):
@@ -176,7 +176,7 @@ def judged(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_c
     model = df.sparkSession.sparkContext.broadcast(fit_model(count_ngrams(df, text_col)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(3)
             measures = np.array([text_measures(t.as_py()) for t in texts], np.int64).reshape(-1, 5)
             scores = [-model.value.score(t.as_py() or "") for t in texts]

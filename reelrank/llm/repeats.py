@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.llm.common import small_batches
+
 _SENTENCE_END = re.compile(r"[.!?…]+\s+")
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
@@ -39,7 +41,7 @@ def _unit_rows(df: DataFrame, min_words: int) -> DataFrame:
     whether the same document holds it before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, starts, ends, digests, again = [], [], [], [], []
             for i, text in enumerate(batch.column(2)):
                 seen: dict[bytes, int] = {}
@@ -93,7 +95,7 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, kept = [], []
             for text, cut in zip(batch.column(place), batch.column(batch.num_columns - 1), strict=True):
                 text = text.as_py()

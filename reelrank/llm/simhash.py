@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import stored
+from reelrank.llm.common import small_batches, stored
 from reelrank.llm.components import connected_components
 
 _SEED = 42
@@ -50,7 +50,7 @@ def with_simhash(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """``doc_id`` and ``fingerprint`` (the 64 bits as a signed bigint) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prints = np.fromiter((simhash(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import with_running_total
+from reelrank.llm.common import small_batches, with_running_total
 from reelrank.llm.encoding import text_encoder
 
 ORC_OPTIONS = {
@@ -31,7 +31,7 @@ def with_token_ids(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     each text's own ids if given. A null text has no ids of its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, offsets = text_encoder(tokenizer_path).encode(batch.column(1))
             if end_id is not None:
                 ids = np.insert(ids, offsets[1:], end_id)
@@ -68,10 +68,12 @@ def token_index(files: DataFrame) -> DataFrame:
     little-endian unsigned 32-bit integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             lists = batch.column(1)
             offsets = lists.offsets.to_numpy()
-            data = memoryview(lists.values.to_numpy().astype("<u4").tobytes())
+            own = lists.values.slice(offsets[0], offsets[-1] - offsets[0])
+            offsets = offsets - offsets[0]
+            data = memoryview(own.to_numpy().astype("<u4").tobytes())
             sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())],
                                              ["doc_id", "n_tokens", "ids_crc32"])
