@@ -53,11 +53,12 @@ def with_running_total(df: DataFrame, order_col: str, value_col: str, name: str,
 
     Rows are range-partitioned by ``order_col``, summed within partitions, and
     shifted by the totals of earlier partitions, so no task sees all rows.
-    ``df`` should be narrow: it is written to the shared folder once.
+    ``df`` should be narrow: it is written to the shared folder first, as finding
+    the ranges would otherwise repeat the work behind it.
     """
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = stored(df.repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id()), "ranges")
+    ranged = stored(stored(df, "totals").repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id()), "ranges")
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     totals = (ranged.groupBy("_part").agg(F.sum(value_col).alias("_sum"))
               .select("_part", F.coalesce(F.sum("_sum").over(before.orderBy("_part")), F.lit(0)).alias("_base")))

@@ -21,7 +21,7 @@ ORC_OPTIONS = {
     "orc.create.index": "true",
     "orc.row.index.stride": "10000",
     "orc.stripe.size": str(64 << 20),
-    "compression": "zstd",
+    "compression": "snappy",
 }
 
 
