@@ -1,144 +1,183 @@
 """Reject documents by simple text rules and by n-gram perplexity.
 
-The model is a modified Kneser-Ney model of four symbols, where a symbol is a
-class of bytes: a letter, a digit, a space and so on. With so few symbols, the
-number of different n-grams has a fixed bound, whatever the size of the corpus,
-so the model can be sent to every task.
+The model is a modified Kneser-Ney model of runs of five bytes, with A-Z and other
+capitals in lower case. Spark counts the runs of all texts and smooths the counts;
+the model holds every run that the corpus does, so it grows with the corpus. Tasks
+look runs up in arrays sorted by hash. A model too large to send to every task is
+joined with the texts' runs instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import small_batches, stored
 
-SYMBOLS = 42
-ORDER = 4
-MOST_NGRAMS = SYMBOLS**ORDER
-_PIECE = 1 << 22
-_SYMBOL_CHARS = b"#*$%&|<>"
-_SYMBOLS_EACH = [bytes([b]) for b in _SYMBOL_CHARS]
-
-
-def _classes() -> np.ndarray:
-    """The symbol of each byte: letters regardless of case, digits, white space,
-    sentence marks, the symbols of the text rules, other ASCII, control bytes,
-    lead bytes (Latin-1 letters or others), and continuation bytes by their low bits."""
-    table = np.full(256, 31, np.int64)
-    for byte in range(256):
-        char = chr(byte)
-        if byte >= 0xC0:
-            table[byte] = 33 if byte <= 0xC3 else 32
-        elif byte >= 0x80:
-            table[byte] = 34 + (byte & 7)
-        elif char.isalpha():
-            table[byte] = ord(char.lower()) - ord("a")
-        elif char.isdigit():
-            table[byte] = 26
-        elif char.isspace():
-            table[byte] = 27
-        elif char in ".,;:!?'\"-":
-            table[byte] = 28
-        elif byte in _SYMBOL_CHARS:
-            table[byte] = 29
-        elif byte >= 32:
-            table[byte] = 30
-    return table
-
-
-_CLASS = _classes()
-
-
-def ngrams(text: str) -> np.ndarray:
-    """The number of each run of four symbols in ``text``, which is set between spaces."""
-    data = np.frombuffer(f"   {text} ".encode("utf-8", "replace"), np.uint8)
-    symbols = _CLASS[data]
-    codes = symbols[:-3]
-    for i in range(1, ORDER):
-        codes = codes * SYMBOLS + symbols[i:len(symbols) - ORDER + 1 + i]
-    return codes
+ORDER = 5
+# A model of up to so many n-grams is sent to every task: 160 MB there.
+MOST_SENT = 8_000_000
+_PIECE = 1 << 20
+_MOST_HELD = 1 << 21
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SYMBOLS_EACH = [bytes([b]) for b in b"#*$%&|<>"]
+
+
+def ngrams(text: str | None) -> Iterator[np.ndarray]:
+    """Every run of five bytes in ``text``, which is set between spaces, as a number
+    of five digits to the base 256; in pieces of bounded size."""
+    data = np.frombuffer(b" " * (ORDER - 1) + (text or "").lower().encode("utf-8", "replace") + b" ", np.uint8)
+    count = len(data) - ORDER + 1
+    for at in range(0, count, _PIECE):
+        stop = min(at + _PIECE, count)
+        codes = data[at:stop].astype(np.int64)
+        for i in range(1, ORDER):
+            codes <<= 8
+            codes |= data[at + i:stop + i]
+        yield codes
+
+
+def _tallied(pieces: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different n-grams in ``pieces`` and how often each occurs, in tables of
+    bounded size; an n-gram may be in several."""
+    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    waiting, size = [], 0
+    for codes in pieces:
+        waiting.append(codes)
+        size += len(codes)
+        if size >= _PIECE:
+            keys, counts = _added(keys, counts, np.concatenate(waiting))
+            waiting, size = [], 0
+            if len(keys) > _MOST_HELD:
+                yield keys, counts
+                keys, counts = keys[:0], counts[:0]
+    yield _added(keys, counts, np.concatenate([keys[:0], *waiting]))
+
+
+def _added(keys: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, times = np.unique(codes, return_counts=True)
+    every, place = np.unique(np.concatenate((keys, found)), return_inverse=True)
+    total = np.zeros(len(every), np.int64)
+    total[place[:len(keys)]] += counts
+    total[place[len(keys):]] += times
+    return every, total
 
 
 def count_ngrams(df: DataFrame, text_col: str = "text") -> DataFrame:
     """``ngram`` and ``n`` over all texts. Each task adds up its own rows first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(MOST_NGRAMS, np.int64)
-        for batch in small_batches(batches):
-            for text in batch.column(0):
-                codes = ngrams(text.as_py() or "")
-                for at in range(0, len(codes), _PIECE):
-                    found, counts = np.unique(codes[at:at + _PIECE], return_counts=True)
-                    total[found] += counts
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["ngram", "n"])
+        texts = (text.as_py() for batch in small_batches(batches) for text in batch.column(0))
+        for keys, counts in _tallied(codes for text in texts for codes in ngrams(text)):
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["ngram", "n"])
 
     return df.select(text_col).mapInArrow(run, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
 
 
+def smoothed(counts: DataFrame) -> DataFrame:
+    """``ngram`` and ``log_p``, the log probability of its last byte after the others,
+    for the n-grams in ``counts`` (a stored table, as it is read several times).
+
+    Shorter n-grams count how many different bytes they follow. Each count gives up
+    a discount, which its context hands on to the next shorter n-grams. At most 256
+    n-grams share a context.
+    """
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        levels.insert(0, levels[0].groupBy(_last(order).alias("ngram")).agg(F.count("*").alias("n")))
+    rare = reduce(DataFrame.union, [level.where("n <= 4").groupBy(F.lit(i).alias("level"), "n").agg(F.count("*").alias("times"))
+                                    for i, level in enumerate(levels)])
+    times = {(r["level"], r["n"]): r["times"] for r in rare.collect()}  # at most 4 rows for each order
+    shorter = None
+    for i, level in enumerate(levels):
+        once, twice, more = _discounts([max(1, times.get((i, n), 0)) for n in (1, 2, 3, 4)])
+        off = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
+        context = Window.partitionBy(F.shiftright("ngram", 8))
+        total = F.sum("n").over(context)
+        level = level.select("ngram", ((F.col("n") - off) / total).alias("own"), (F.sum(off).over(context) / total).alias("left"))
+        if shorter is None:
+            shorter = level.select("ngram", (F.col("own") + F.col("left") / 256).alias("p"))
+        else:
+            shorter = (level.withColumn("suffix", _last(i)).join(shorter.toDF("suffix", "p"), "suffix")
+                       .select("ngram", (F.col("own") + F.col("left") * F.col("p")).alias("p")))
+    return shorter.select("ngram", F.log("p").cast("float").alias("log_p"))
+
+
+def _last(order: int) -> Column:
+    """The last ``order`` bytes of an n-gram."""
+    return F.col("ngram").bitwiseAND(F.lit(256**order - 1).cast("bigint"))
+
+
+def _discounts(times: list[int]) -> list[float]:
+    """What n-grams met once, twice, and more often give up, by how many n-grams
+    are met once to four times."""
+    n1, n2, n3, n4 = times
+    y = n1 / (n1 + 2 * n2)
+    found = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    return [float(min(max(d, 0.1), most)) for d, most in zip(found, (0.9, 1.9, 2.9), strict=True)]
+
+
 @dataclass
-class NgramModel:
-    """Log probabilities of the n-grams met, in arrays sorted by n-gram, and what
-    all others fall back to: a log weight for each context and the log
-    probabilities of the next lower order."""
+class NgramTable:
+    """A smoothed model in arrays sorted by the n-grams' hashes. ``first`` is where
+    the hashes with each leading ``bits`` bits start."""
 
-    keys: np.ndarray
+    hashes: np.ndarray
     log_p: np.ndarray
-    log_weight: np.ndarray
-    log_lower: np.ndarray
-
-    def score(self, text: str) -> float:
-        """Mean log probability of a symbol of ``text``."""
-        codes, total = ngrams(text), 0.0
-        for at in range(0, len(codes), _PIECE):
-            piece = codes[at:at + _PIECE]
-            place = np.minimum(np.searchsorted(self.keys, piece), len(self.keys) - 1)
-            known = self.keys[place] == piece
-            fallback = self.log_weight[piece // SYMBOLS] + self.log_lower[piece % SYMBOLS**(ORDER - 1)]
-            total += float(np.where(known, self.log_p[place], fallback).sum(dtype=np.float64))
-        return total / len(codes)
-
-
-def fit_model(counts: DataFrame) -> NgramModel:
-    """The model of the n-gram ``counts``, which are at most ``MOST_NGRAMS`` rows."""
-    table = counts.toPandas().sort_values("ngram")
-    keys, n = table["ngram"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
-    if not len(keys):
-        keys, n = np.zeros(1, np.int64), np.ones(1, np.int64)
-    orders = [(keys, n)]
-    for order in range(ORDER - 1, 0, -1):  # lower orders count how many symbols an n-gram has followed
-        orders.append(np.unique(orders[-1][0] % SYMBOLS**order, return_counts=True))
-    lower = np.full(1, 1 / SYMBOLS)
-    for order, (codes, counts_) in enumerate(reversed(orders), 1):
-        discounted, weight = _discount(codes, counts_, SYMBOLS**(order - 1))
-        if order == ORDER:
-            p = discounted + weight[codes // SYMBOLS] * lower[codes % SYMBOLS**(order - 1)]
-            return NgramModel(codes, np.log(p).astype(np.float32), np.log(weight).astype(np.float32), np.log(lower).astype(np.float32))
-        every = np.arange(SYMBOLS**order)
-        p = weight[every // SYMBOLS] * lower[every % SYMBOLS**(order - 1) if order > 1 else np.zeros_like(every)]
-        p[codes] += discounted
-        lower = p
-    raise AssertionError("unreachable")
-
-
-def _discount(codes: np.ndarray, counts: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted share of each n-gram in its context, and the share that each
-    context leaves to the lower order."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    steps = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .1, .1, .1], [0, .9, 1.9, 2.9])
-    off = steps[np.minimum(counts, 3)]
-    context = codes // SYMBOLS
-    total = np.bincount(context, counts, contexts)
-    left = np.bincount(context, off, contexts)
-    weight = np.divide(left, total, out=np.ones(contexts), where=total > 0)
-    return (counts - off) / total[context], weight
+    first: np.ndarray
+    bits: int
+
+    @classmethod
+    def of(cls, keys: np.ndarray, log_p: np.ndarray) -> NgramTable:
+        hashes = keys.astype(np.uint64) * _SPREAD
+        order = np.argsort(hashes)
+        hashes, bits = hashes[order], len(keys).bit_length() + 1
+        first = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)
+        # The last entry ends every search, and stands for all that the model lacks.
+        least = log_p.min() if len(log_p) else np.float32(0)
+        return cls(np.append(hashes, np.uint64((1 << 64) - 1)), np.append(log_p[order], least), first, bits)
+
+    def score(self, text: str | None) -> float:
+        """Mean log probability of a byte of ``text``. An n-gram that the model
+        lacks counts like its least likely one."""
+        total, count = 0.0, 0
+        for codes in ngrams(text):
+            hashes = codes.view(np.uint64) * _SPREAD
+            place = self.first[(hashes >> np.uint64(64 - self.bits)).view(np.int64)]
+            todo = np.flatnonzero(self.hashes[place] < hashes)
+            while len(todo):
+                place[todo] += 1
+                todo = todo[self.hashes[place[todo]] < hashes[todo]]
+            place[self.hashes[place] != hashes] = len(self.hashes) - 1
+            total += float(self.log_p[place].sum(dtype=np.float64))
+            count += len(codes)
+        return total / count
+
+
+def scores_by_join(df: DataFrame, model: DataFrame) -> DataFrame:
+    """``score`` of each text, as ``NgramTable.score`` gives it, for a model of any
+    size. ``df`` has an id, a hash of the text, and the text; all texts must be
+    among those that the model counts."""
+    names = ["score_id", "score_key", "ngram", "n"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            for i, text in enumerate(batch.column(2)):
+                for keys, counts in _tallied(ngrams(text.as_py())):
+                    row = pa.array(np.full(len(keys), i))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(row), batch.column(1).take(row), pa.array(keys), pa.array(counts)], names)
+
+    kind = df.schema[0].dataType.simpleString()
+    met = df.mapInArrow(run, f"score_id {kind}, score_key bigint, ngram bigint, n bigint")
+    return (met.join(model, "ngram").groupBy("score_id", "score_key")
+            .agg((F.sum(F.col("n") * F.col("log_p").cast("double")) / F.sum("n")).alias("score")))
 
 
 def text_measures(text: str | None) -> tuple[int, int, int, int, int]:
@@ -153,17 +192,23 @@ def text_measures(text: str | None) -> tuple[int, int, int, int, int]:
     ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
     repeated = 0
     if len(ids) > 3:
-        pairs = np.unique(ids[:-1] * len(ids) + ids[1:], return_inverse=True)[1]
-        _, windows, times = np.unique(pairs[:-1] * len(ids) + ids[2:], return_inverse=True, return_counts=True)
-        often = times[windows] > 1
-        covered = np.zeros(len(ids), bool)
-        for i in range(3):
-            covered[i:len(ids) - 2 + i] |= often
-        repeated = int(covered.sum())
+        pairs = ids[:-1] * len(ids) + ids[1:]
+        if len(ids) > 2_000_000:  # so that a window's number stays below 2^63
+            pairs = np.unique(pairs, return_inverse=True)[1]
+        windows = pairs[:-1] * len(ids) + ids[2:]
+        ranked = np.sort(windows)
+        twice = ranked[1:][ranked[1:] == ranked[:-1]]
+        if len(twice):
+            often = np.isin(windows, twice)
+            covered = np.zeros(len(ids), bool)
+            for i in range(3):
+                covered[i:len(ids) - 2 + i] |= often
+            repeated = int(covered.sum())
     return len(words), len(text) - spaces, sum(map(data.count, _SYMBOLS_EACH)), len(lines) - len(set(lines)), repeated
 
 
-def judged(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", width: float = 3.0) -> DataFrame:
+def judged(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", width: float = 3.0,
+           most_sent: int = MOST_SENT) -> DataFrame:
     """Each row's id with its text measures, ``perplexity`` and verdict ``kept``.
 
     ``base_failed`` is set for texts of fewer than 50 words, or with more than half
@@ -171,22 +216,31 @@ def judged(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_c
     language, the band of accepted perplexities reaches ``width`` times the middle
     half's range (on a log scale) beyond it on either side. A null language is one
     of its own; an empty table gives an empty result. ``text_key`` is a hash of the
-    text, which tells apart rows that share an id.
+    text, which tells apart rows that share an id. A model of more than
+    ``most_sent`` n-grams is joined instead of sent to every task; results are the same.
     """
-    model = df.sparkSession.sparkContext.broadcast(fit_model(count_ngrams(df, text_col)))
+    model = stored(smoothed(stored(count_ngrams(df, text_col), "ngrams")), "model")
+    texts = df.select(F.col(id_col), F.col(lang_col), F.xxhash64(text_col), F.col(text_col))
+    table = None
+    if model.count() <= most_sent:
+        rows = model.toArrow()
+        table = df.sparkSession.sparkContext.broadcast(NgramTable.of(rows["ngram"].to_numpy(), rows["log_p"].to_numpy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = batch.column(3)
-            measures = np.array([text_measures(t.as_py()) for t in texts], np.int64).reshape(-1, 5)
-            scores = [-model.value.score(t.as_py() or "") for t in texts]
+            column = batch.column(3)
+            measures = np.array([text_measures(t.as_py()) for t in column], np.int64).reshape(-1, 5)
+            scores = [table and -table.value.score(t.as_py()) for t in column]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], *map(pa.array, measures.T), pa.array(scores, pa.float64())], names)
 
     names = ["doc_id", "lang", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
     kinds = [df.schema[id_col].dataType.simpleString(), df.schema[lang_col].dataType.simpleString(), *["bigint"] * 6, "double"]
-    rows = df.select(F.col(id_col), F.col(lang_col), F.xxhash64(text_col), F.col(text_col)).mapInArrow(
-        run, ", ".join(f"{n} {k}" for n, k in zip(names, kinds, strict=True)))
+    rows = texts.mapInArrow(run, ", ".join(f"{n} {k}" for n, k in zip(names, kinds, strict=True)))
+    if table is None:
+        scores = scores_by_join(texts.select(texts.columns[0], *texts.columns[2:]), model)
+        same = F.col("doc_id").eqNullSafe(F.col("score_id")) & (F.col("text_key") == F.col("score_key"))
+        rows = rows.join(scores, same).withColumn("log_perplexity", -F.col("score")).select(*names)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = stored(rows.withColumn("base_failed", failed), "quality")
     quartile = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10000)

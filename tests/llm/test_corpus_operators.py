@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -143,20 +144,51 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1] == "é write <email><email> or 10.0.0.256, <ip>; card <card> not 4111 1111 1111 1112; <phone>." and masked[3] is None
 
 
-def test_ngram_model_is_a_distribution_and_rejects_noise(spark):
+def plain_probability(texts: list[str | None]):
+    """Modified Kneser-Ney by its definition, with dictionaries, for runs of five bytes."""
+    framed = [b"    " + (t or "").lower().encode() + b" " for t in texts]
+    levels = {5: Counter(f[i:i + 5] for f in framed for i in range(len(f) - 4))}
+    for order in (4, 3, 2, 1):
+        levels[order] = Counter(gram[1:] for gram in levels[order + 1])
+
+    def p(gram: bytes) -> float:
+        if not gram:
+            return 1 / 256
+        counts = levels[len(gram)]
+        n1, n2, n3, n4 = (max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        steps = [0, min(max(1 - 2 * y * n2 / n1, .1), .9), min(max(2 - 3 * y * n3 / n2, .1), 1.9), min(max(3 - 4 * y * n4 / n3, .1), 2.9)]
+        alike = [c for other, c in counts.items() if other[:-1] == gram[:-1]]
+        if not alike:
+            return p(gram[1:])
+        own = max(counts[gram] - steps[min(counts[gram], 3)], 0)
+        return (own + sum(steps[min(c, 3)] for c in alike) * p(gram[1:])) / sum(alike)
+
+    return levels[5], p
+
+
+def test_ngram_model_equals_its_definition(spark):
+    texts = ["the cat sat on the mat and the hat", "The dog ate the cat's hat", "été", "", None, "a"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    counts, p = plain_probability(texts)
+    found = {r.ngram.to_bytes(5): r.log_p for r in quality.smoothed(quality.count_ngrams(made)).collect()}
+    assert found.keys() == counts.keys()
+    assert [found[g] for g in counts] == pytest.approx([np.log(p(g)) for g in counts], abs=1e-5)
+    assert sum(p(b"the " + bytes([b])) for b in range(256)) == pytest.approx(1)
+    table = quality.NgramTable.of(np.array([int.from_bytes(g) for g in found]), np.array(list(found.values()), np.float32))
+    assert table.score(None) == pytest.approx(found[b"     "])
+    assert table.score("zzzzzzzzzzzz" * 10**5) < max(found.values())
+
+
+def test_perplexity_rejects_noise_whether_the_model_is_sent_or_joined(spark, docs):
     rng = random.Random(9)
-    rows = [(i, words(rng, 200), "en") for i in range(100)] + [(500, "#%$ " * 30 + "".join(chr(rng.randrange(33, 127)) + " " for _ in range(400)), "en")]
-    made = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
-    model = quality.fit_model(quality.count_ngrams(made))
-    assert np.exp(model.log_lower).reshape(-1, quality.SYMBOLS).sum(axis=1) == pytest.approx(1, abs=1e-4)
-    context = model.keys[0] // quality.SYMBOLS
-    every = context * quality.SYMBOLS + np.arange(quality.SYMBOLS)
-    place = np.minimum(np.searchsorted(model.keys, every), len(model.keys) - 1)
-    p = np.where(model.keys[place] == every, np.exp(model.log_p[place]),
-                 np.exp(model.log_weight[context] + model.log_lower[every % quality.SYMBOLS**3]))
-    assert p.sum() == pytest.approx(1, abs=1e-4)
+    noise = "#%$ " * 30 + "".join(chr(rng.randrange(33, 127)) + " " for _ in range(400))
+    made = spark.createDataFrame([*((i, words(rng, 200), "en") for i in range(100)), (500, noise, "en")], "doc_id bigint, text string, lang string")
     kept = {r.doc_id for r in quality.judged(made).where("kept").collect()}
     assert 500 not in kept and len(kept) >= 98
+    sent, joined = ({(r.doc_id, r.text_key): (r.kept, r.n_words, round(r.perplexity, 4)) for r in quality.judged(docs, most_sent=m).collect()}
+                    for m in (quality.MOST_SENT, 0))
+    assert len(sent) > 60 and sent == joined and quality.judged(docs, most_sent=0).count() == docs.count()
 
 
 def test_length_table_answers_every_limit(spark, docs):
