@@ -1,7 +1,7 @@
 """Reject documents by simple text rules and by n-gram perplexity.
 
-The model is a modified Kneser-Ney model of runs of five bytes, with A-Z and other
-capitals in lower case. Spark counts the runs of all texts and smooths the counts;
+The model is a modified Kneser-Ney model of runs of four bytes; letters count in
+lower case, and symbols such as # and | are all alike. Spark counts the runs of all texts and smooths the counts;
 the model holds every run that the corpus does, so it grows with the corpus. Tasks
 look runs up in arrays sorted by hash. A model too large to send to every task is
 joined with the texts' runs instead.
@@ -20,19 +20,22 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.common import small_batches, stored
 
-ORDER = 5
+ORDER = 4
 # A model of up to so many n-grams is sent to every task: 160 MB there.
 MOST_SENT = 8_000_000
 _PIECE = 1 << 20
 _MOST_HELD = 1 << 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_SYMBOLS_EACH = [bytes([b]) for b in b"#*$%&|<>"]
+_SYMBOL_CHARS = b"#*$%&|<>"
+_SYMBOLS_EACH = [bytes([b]) for b in _SYMBOL_CHARS]
+_ALIKE = bytes.maketrans(_SYMBOL_CHARS, b"#" * len(_SYMBOL_CHARS))
 
 
 def ngrams(text: str | None) -> Iterator[np.ndarray]:
-    """Every run of five bytes in ``text``, which is set between spaces, as a number
-    of five digits to the base 256; in pieces of bounded size."""
-    data = np.frombuffer(b" " * (ORDER - 1) + (text or "").lower().encode("utf-8", "replace") + b" ", np.uint8)
+    """Every run of four bytes in ``text``, which is set between spaces, as a number
+    of four digits to the base 256; in pieces of bounded size."""
+    plain = (text or "").lower().encode("utf-8", "replace").translate(_ALIKE)
+    data = np.frombuffer(b" " * (ORDER - 1) + plain + b" ", np.uint8)
     count = len(data) - ORDER + 1
     for at in range(0, count, _PIECE):
         stop = min(at + _PIECE, count)
@@ -70,11 +73,13 @@ def _added(keys: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> tuple[np.
 
 
 def count_ngrams(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """``ngram`` and ``n`` over all texts. Each task adds up its own rows first."""
+    """``ngram`` and ``n``, the number of texts that hold it, so that no text makes
+    itself familiar by repetition. (Texts of over a million bytes count once for
+    each million.) Each task adds up its own rows first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (text.as_py() for batch in small_batches(batches) for text in batch.column(0))
-        for keys, counts in _tallied(codes for text in texts for codes in ngrams(text)):
+        for keys, counts in _tallied(np.unique(codes) for text in texts for codes in ngrams(text)):
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["ngram", "n"])
 
     return df.select(text_col).mapInArrow(run, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
@@ -85,8 +90,9 @@ def smoothed(counts: DataFrame) -> DataFrame:
     for the n-grams in ``counts`` (a stored table, as it is read several times).
 
     Shorter n-grams count how many different bytes they follow. Each count gives up
-    a discount, which its context hands on to the next shorter n-grams. At most 256
-    n-grams share a context.
+    a discount, which its context hands on to the next shorter n-grams. A count of
+    one is given up whole: the texts to score are counted too, and one that is like
+    no other would else seem familiar. At most 256 n-grams share a context.
     """
     levels = [counts]
     for order in range(ORDER - 1, 0, -1):
@@ -96,8 +102,8 @@ def smoothed(counts: DataFrame) -> DataFrame:
     times = {(r["level"], r["n"]): r["times"] for r in rare.collect()}  # at most 4 rows for each order
     shorter = None
     for i, level in enumerate(levels):
-        once, twice, more = _discounts([max(1, times.get((i, n), 0)) for n in (1, 2, 3, 4)])
-        off = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
+        twice, more = _discounts([max(1, times.get((i, n), 0)) for n in (1, 2, 3, 4)])
+        off = F.when(F.col("n") == 1, 1.0).when(F.col("n") == 2, twice).otherwise(more)
         context = Window.partitionBy(F.shiftright("ngram", 8))
         total = F.sum("n").over(context)
         level = level.select("ngram", ((F.col("n") - off) / total).alias("own"), (F.sum(off).over(context) / total).alias("left"))
@@ -114,13 +120,12 @@ def _last(order: int) -> Column:
     return F.col("ngram").bitwiseAND(F.lit(256**order - 1).cast("bigint"))
 
 
-def _discounts(times: list[int]) -> list[float]:
-    """What n-grams met once, twice, and more often give up, by how many n-grams
-    are met once to four times."""
+def _discounts(times: list[int]) -> tuple[float, float]:
+    """What n-grams met twice, and more often, give up, by how many n-grams are met
+    once to four times."""
     n1, n2, n3, n4 = times
     y = n1 / (n1 + 2 * n2)
-    found = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
-    return [float(min(max(d, 0.1), most)) for d, most in zip(found, (0.9, 1.9, 2.9), strict=True)]
+    return min(max(2 - 3 * y * n3 / n2, 0.1), 1.9), min(max(3 - 4 * y * n4 / n3, 0.1), 2.9)
 
 
 @dataclass

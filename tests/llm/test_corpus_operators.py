@@ -145,10 +145,11 @@ def test_personal_data_is_found_and_masked(spark):
 
 
 def plain_probability(texts: list[str | None]):
-    """Modified Kneser-Ney by its definition, with dictionaries, for runs of five bytes."""
-    framed = [b"    " + (t or "").lower().encode() + b" " for t in texts]
-    levels = {5: Counter(f[i:i + 5] for f in framed for i in range(len(f) - 4))}
-    for order in (4, 3, 2, 1):
+    """Modified Kneser-Ney by its definition, with dictionaries, for runs of four
+    bytes; what occurs once is left to shorter runs."""
+    framed = [b"   " + (t or "").lower().encode() + b" " for t in texts]
+    levels = {4: Counter(gram for f in framed for gram in {f[i:i + 4] for i in range(len(f) - 3)})}
+    for order in (3, 2, 1):
         levels[order] = Counter(gram[1:] for gram in levels[order + 1])
 
     def p(gram: bytes) -> float:
@@ -157,26 +158,26 @@ def plain_probability(texts: list[str | None]):
         counts = levels[len(gram)]
         n1, n2, n3, n4 = (max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2)
-        steps = [0, min(max(1 - 2 * y * n2 / n1, .1), .9), min(max(2 - 3 * y * n3 / n2, .1), 1.9), min(max(3 - 4 * y * n4 / n3, .1), 2.9)]
+        steps = [0, 1, min(max(2 - 3 * y * n3 / n2, .1), 1.9), min(max(3 - 4 * y * n4 / n3, .1), 2.9)]
         alike = [c for other, c in counts.items() if other[:-1] == gram[:-1]]
         if not alike:
             return p(gram[1:])
         own = max(counts[gram] - steps[min(counts[gram], 3)], 0)
         return (own + sum(steps[min(c, 3)] for c in alike) * p(gram[1:])) / sum(alike)
 
-    return levels[5], p
+    return levels[4], p
 
 
 def test_ngram_model_equals_its_definition(spark):
     texts = ["the cat sat on the mat and the hat", "The dog ate the cat's hat", "été", "", None, "a"]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     counts, p = plain_probability(texts)
-    found = {r.ngram.to_bytes(5): r.log_p for r in quality.smoothed(quality.count_ngrams(made)).collect()}
+    found = {r.ngram.to_bytes(4): r.log_p for r in quality.smoothed(quality.count_ngrams(made)).collect()}
     assert found.keys() == counts.keys()
     assert [found[g] for g in counts] == pytest.approx([np.log(p(g)) for g in counts], abs=1e-5)
-    assert sum(p(b"the " + bytes([b])) for b in range(256)) == pytest.approx(1)
+    assert sum(p(b"he " + bytes([b])) for b in range(256)) == pytest.approx(1)
     table = quality.NgramTable.of(np.array([int.from_bytes(g) for g in found]), np.array(list(found.values()), np.float32))
-    assert table.score(None) == pytest.approx(found[b"     "])
+    assert table.score(None) == pytest.approx(found[b"    "])
     assert table.score("zzzzzzzzzzzz" * 10**5) < max(found.values())
 
 
