@@ -144,6 +144,19 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1] == "é write <email><email> or 10.0.0.256, <ip>; card <card> not 4111 1111 1111 1112; <phone>." and masked[3] is None
 
 
+def test_text_measures_equal_plain_counts():
+    rng = random.Random(4)
+    texts = [*ODD_TEXTS, *("".join(rng.choice(["a", "b", "c#", "é|"]) + rng.choice(" \n\t") for _ in range(n)) for n in range(40)), words(rng, 500)]
+    for text in texts:
+        found = re.findall("[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
+        times = Counter(windows)
+        repeated = {i + j for i, w in enumerate(windows) if times[w] > 1 for j in range(3)}
+        lines = [line for line in (text or "").split("\n") if re.search("[^\x20\x09-\x0D]", line)]
+        assert quality.text_measures(text) == (len(found), sum(map(len, found)), len(re.findall("[#*$%&|<>]", text or "")),
+                                               len(lines) - len(set(lines)), len(repeated))
+
+
 def plain_probability(texts: list[str | None]):
     """Modified Kneser-Ney by its definition, with dictionaries, for runs of four
     bytes; what occurs once is left to shorter runs."""
