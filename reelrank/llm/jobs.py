@@ -50,8 +50,7 @@ def token_length_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives and list the records they hold."""
     folder = new_folder(spark, "archives")
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    paths = warc.write_archives(documents(spark, data_dir, "pages"), folder, files)
+    paths = warc.write_archives(documents(spark, data_dir, "pages"), folder)
     return warc.read_archives(paths, folder).drop("payload", "url")
 
 

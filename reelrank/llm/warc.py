@@ -84,9 +84,9 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
-def write_archives(pages: DataFrame, folder: str, files: int, least_bytes: int = 1000) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``; null html: empty) as WARC
-    files below ``folder`` and return their paths.
+    files below ``folder``, one for each task, and return their paths.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     largest ``page_id`` is stored, and the others are revisits of it. Rows
@@ -112,7 +112,7 @@ def write_archives(pages: DataFrame, folder: str, files: int, least_bytes: int =
                     count += 1
         yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([count], pa.int64())], ["path", "n_records"])
 
-    return stored(told.repartition(files, "page_id").mapInArrow(run, "path string, n_records bigint"), "archives")
+    return stored(told.mapInArrow(run, "path string, n_records bigint"), "archives")
 
 
 def read_archives(paths: DataFrame, folder: str) -> DataFrame:

@@ -231,7 +231,7 @@ def test_archives_round_trip_and_damage_is_noticed(spark, tmp_path):
     page = "<p>é</p>" * 300
     rows = [(1, "u v", page), (9, "u", page), (5, None, page), (2, "u", None), (3, "u", "small"), (4, "u", "small"), (None, "u", "x"), (9, "u", page)]
     folder = f"file://{tmp_path}/w"
-    paths = warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder, 3)
+    paths = warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder)
     got = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to, r.payload_digest) for r in warc.read_archives(paths, folder).collect())
     sha = lambda t: hashlib.sha1(t.encode()).hexdigest()
     big = len(page.encode())
