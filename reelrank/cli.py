@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from reelrank.plans import catalog, experiment, feedback, harvest, ratings, serving, streams
+from reelrank.plans import catalog, experiment, feedback, harvest, ratings, raw_files, serving, streams
 from reelrank.session import build_session
 
 JOBS = {
@@ -23,15 +23,18 @@ JOBS = {
                    "catalog_coverage", "home_shelf", "item_cards", "overlay_user_ratings",
                    "search_titles_normalized", "search_titles_literal", "browse_catalog", "export_catalog_csv", "shared_imdb_links"]),
         (harvest, ["genre_quota", "harvest_frontier", "title_urls", "crawl_status_by_title",
-                   "extract_title_fields", "extract_summaries", "harvest_metadata"]),
+                   "extract_title_fields", "extract_summaries", "harvest_metadata", "refresh_catalog"]),
+        (raw_files, ["import_raw_files"]),
         (feedback, ["parse_rating_events", "classify_rating_changes", "upsert_app_ratings",
                     "apply_rating_updates", "stale_users", "onboarding_status", "elicit_ratings",
                     "register_users", "colliding_user_ids", "append_onboarding_ratings", "find_account"]),
         (streams, ["stream_ratings", "stream_onboarding_gate", "stream_refresh"]),
         (experiment, ["run_experiment", "tune_als_grid", "predict_holdout", "mean_baseline_rmse",
-                      "recommend_all_users", "unseen_recommendations", "save_and_reload_model", "evaluate_recommendations"]),
+                      "recommend_all_users", "unseen_recommendations", "save_and_reload_model", "evaluate_recommendations",
+                      "compare_models"]),
         (serving, ["train_serving_model", "refresh_recommendations", "onboard_users", "user_report",
-                   "user_history", "onboarding_candidates", "serve_saved_model", "recommend_from_catalog"]),
+                   "user_history", "onboarding_candidates", "serve_saved_model", "recommend_from_catalog",
+                   "refresh_stale_only"]),
     ]
     for name in names
 }
@@ -41,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run one job and write or show its result."""
     parser = argparse.ArgumentParser(prog="reelrank", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
+    parser.add_argument("data_dir", help="folder holding <table>.parquet inputs (import_raw_files: the raw files)")
     parser.add_argument("--out", help="write the result here as Parquet (replaced)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)

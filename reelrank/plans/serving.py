@@ -94,6 +94,35 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, out_root: str |
     return spark.read.schema(LIST_SCHEMA).parquet(path)
 
 
+def refresh_stale_only(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Retrain, renew the lists of stale users only and keep all other lists.
+
+    A registered user is stale without a published list, or when a rating was
+    inserted or changed after the last event that the list had seen. Stale users
+    whom the model doesn't know keep what they had. Lists without an account go.
+    The merged lists are published as a new complete version.
+    """
+    app, accounts = read_table(spark, data_dir, "app_ratings"), read_table(spark, data_dir, "app_users")
+    raw_events = read_table(spark, data_dir, "rating_events")
+    events = FB.parse_rating_events(raw_events)
+    newest = F.max_by(F.struct("recommendations", "seen_seq"), "list_id")
+    published = read_table(spark, data_dir, "published_lists").groupBy("user_id").agg(newest.alias("old"))
+    changes = FB.stale_users(accounts, FB.classify_rating_changes(app, events)).select("user_id", "last_seq")
+    users = FB.registered_ids(accounts).join(published, "user_id", "left")
+    stale = users.join(changes, "user_id", "left").where(
+        "old is null or last_seq > old.seen_seq or (last_seq is not null and old.seen_seq is null)")
+    model = M.train_als(serving_data(spark, data_dir, FB.apply_events(app, events)), M.SERVING)
+    renewed = M.recommend_for(model, stale.select("user_id"), SERVED_K).select(
+        F.col("user_id").cast("bigint").alias("user_id"),
+        F.col("recommendations").cast("array<struct<movie_id:bigint,score:float>>").alias("new"))
+    is_new = F.col("new").isNotNull()
+    last_event = raw_events.select(F.max("seq")).scalar()
+    merged = users.join(renewed, "user_id", "left").where("old is not null or new is not null").select(
+        "user_id", F.coalesce("new", "old.recommendations").alias("recommendations"),
+        F.when(is_new, last_event).otherwise(F.col("old.seen_seq")).alias("seen_seq"), is_new.alias("refreshed"))
+    return spark.read.parquet(publish_version(merged, out_root or dataset_path(spark, data_dir, "merged_lists")))
+
+
 def user_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app user's titled recommendations beside their own app ratings."""
     movies = read_table(spark, data_dir, "movies").select("movie_id", "title")

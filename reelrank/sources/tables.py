@@ -27,6 +27,8 @@ SCHEMAS: dict[str, str] = {
     "onboarding_answers": ("user_id BIGINT, position INT, movie_id BIGINT, "
                            "answer STRING, answered_at TIMESTAMP"),
     "signups": "signup_id BIGINT, email STRING, signed_at TIMESTAMP",
+    "published_lists": ("list_id BIGINT, user_id BIGINT, "
+                        "recommendations ARRAY<STRUCT<movie_id: BIGINT, score: FLOAT>>, seen_seq BIGINT"),
 }
 
 

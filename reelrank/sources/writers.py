@@ -97,6 +97,34 @@ def publish_version(df: DataFrame, root: str, version: int | None = None) -> str
     return path
 
 
+class VersionedTable:
+    """A published table together with the versions that this object wrote.
+
+    Every publishing writes a complete table, so old versions pile up until
+    ``remove_superseded`` is called. It deletes only what this object wrote:
+    versions of other writers and of earlier runs stay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._written: set[int] = set()
+
+    def publish(self, df: DataFrame) -> int:
+        """Write ``df`` as the next complete version; return its number."""
+        version = _claim_version(self.spark, self.root)
+        publish_version(df, self.root, version)
+        self._written.add(version)
+        return version
+
+    def remove_superseded(self) -> list[int]:
+        """Delete own versions older than the newest complete one; return their numbers."""
+        old = [v for v in list_versions(self.spark, self.root)[:-1] if v in self._written]
+        for version in old:
+            path, fs = _fs(self.spark, version_path(self.root, version))
+            fs.delete(path, True)
+        return old
+
+
 def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
     """The newest committed version of a published table, or None."""
     path = latest_version_path(spark, root)

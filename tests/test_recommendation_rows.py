@@ -27,6 +27,8 @@ def tables(spark, tmp_path_factory):
         "title_meta": [(f"{m:07d}", "T", "1999", "p", "7.5", "s", "1h", ["Drama"], None) for m in range(1, 11)],
         "app_users": [("a@x.example", 101, None), ("b@x.example", 102, None), ("c@x.example", HUGE_ID, None), ("d@x.example", None, None)],
         "app_ratings": [(101, m, 5.0 if m % 2 else 1.0) for m in range(1, 13)] + [(102, m, 1.0 if m % 2 else 5.0) for m in range(1, 13)],
+        "rating_events": [(1, 101, "add", '{"movieId": 20, "rating": 5}', None), (2, 102, "update", '{"movieId": 29, "rating": 5}', None)],
+        "published_lists": [(1, 101, [(1, 1.0)], 0), (2, 102, [(2, 2.0)], 1), (3, 102, [(4, 4.0)], 1), (4, 999, [(1, 1.0)], 0)],
         "onboarding_answers": [(201, p, m, "5" if m % 2 else "1", None) for p, m in enumerate(range(1, 8), 1)],
     }
     for name, rows in made.items():
@@ -91,6 +93,27 @@ def test_appended_ratings_stay_beside_stored_ones(spark, tables):
     assert sum(r.is_new for r in rows) == 5 and len(rows) == len(feedback.append_onboarding_ratings(spark, tables).collect())
 
 
+def test_only_stale_lists_are_renewed(spark, tables):
+    rows = {r.user_id: r for r in serving.refresh_stale_only(spark, tables).collect()}
+    assert set(rows) == {101, 102}
+    assert rows[101].refreshed and rows[101].seen_seq == 2 and len(rows[101].recommendations) == 8
+    assert not rows[102].refreshed and rows[102].seen_seq == 1 and [tuple(x) for x in rows[102].recommendations] == [(4, 4.0)]
+
+
+def test_compared_models_share_one_holdout(spark, tables, tmp_path):
+    path = str(tmp_path / "tuned")
+    compared = experiment.compare_models(spark, tables, path, ranks=(2,), reg_params=(0.1,), max_iters=(1,), folds=2)
+    rows = {r.model: r for r in compared.collect()}
+    train, test = (part.collect() for part in experiment.split(spark, tables))
+    mean = sum(r.rating for r in train) / len(train)
+    users, movies = {r.user_id for r in train}, {r.movie_id for r in train}
+    errors = [(r.rating - mean) ** 2 for r in test if r.user_id in users and r.movie_id in movies]
+    assert rows["mean"].rmse == pytest.approx((sum(errors) / len(errors)) ** 0.5)
+    assert {r.n_scored for r in rows.values()} == {len(errors)}
+    assert [r.model for r in rows.values() if r.is_best] == [min(rows.values(), key=lambda r: r.rmse).model] != ["mean"]
+    assert M.load_model(path).rank == rows["tuned"]["rank"]
+
+
 def test_account_lookup(spark, tables):
     assert feedback.find_account(spark, tables, "a@x.example").count() == 12
     assert [r.rating for r in feedback.find_account(spark, tables, "a@x.example", 3).collect()] == [5.0]
