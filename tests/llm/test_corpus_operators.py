@@ -205,6 +205,39 @@ def test_perplexity_rejects_noise_whether_the_model_is_sent_or_joined(spark, doc
     assert len(sent) > 60 and sent == joined and quality.judged(docs, most_sent=0).count() == docs.count()
 
 
+def chained(rng: random.Random, n: int) -> str:
+    """Made-up text in which each of 150 words is followed by one of five."""
+    made, at = [], rng.randrange(150)
+    for _ in range(n):
+        made.append(WORDS[at])
+        at = (7 * at + 3 + 11 * rng.randrange(5)) % 150
+    return " ".join(made)
+
+
+WORDS = sorted(set(words(random.Random(2), 400).lower().translate({ord(c): " " for c in ",."}).split()))[:150]
+
+
+def test_ordinary_words_in_random_order_are_rejected(spark):
+    rng = random.Random(8)
+    texts = [chained(rng, 300) for _ in range(120)]
+    texts += [" ".join(rng.sample(t.split(), 300)) for t in texts[:2]]
+    made = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    rows = {r.doc_id: r for r in quality.judged(made).collect()}
+    assert not rows[120].kept and not rows[121].kept and sum(r.kept for r in rows.values()) >= 115
+
+
+def test_word_pair_model_holds_every_pair(spark):
+    texts = ["the cat sat on the mat", "the cat ate the hat", "The dog, the cat", "", None, "\u732b\u304c\u597d\u304d"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    counts = quality.count_pairs(made).persist()
+    model = {r.ngram: r.log_p for r in quality.smoothed_pairs(counts).collect()}
+    pairs = [set(next(quality.word_pairs(t)).tolist()) for t in texts]
+    assert model.keys() == set().union(*pairs) and len(pairs[5]) == 5 and max(model.values()) <= 0
+    assert sum(r.n for r in counts.collect()) == sum(map(len, pairs))
+    the_cat, the_mat = (next(quality.word_pairs(t)).tolist()[1] for t in ("the cat", "the mat"))
+    assert model[the_cat] > model[the_mat]
+
+
 def test_length_table_answers_every_limit(spark, docs):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     sizes = [len(bpe.encoding(ranks).encode_ordinary(r.text or "")) for r in docs.collect()]
