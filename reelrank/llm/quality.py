@@ -29,6 +29,9 @@ from reelrank.llm.common import small_batches, stored
 ORDER = 4
 # A model of up to so many n-grams is sent to every task: 160 MB there.
 MOST_SENT = 8_000_000
+# How far the limits lie at least from the middle half of perplexities, on a log scale:
+# texts that are nearly alike must not shut out all others.
+LEAST_REACH, LEAST_WORD_REACH = 0.05, 1.0
 _PIECE = 1 << 20
 _MOST_HELD = 1 << 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -288,7 +291,7 @@ def judged(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_c
     ``base_failed`` is set for texts of fewer than 50 words, or with more than half
     of their words in repeated windows. The models count all texts. For each
     language, the band of accepted perplexities reaches ``width`` times the middle
-    half's range (on a log scale) beyond it on either side. Perplexities of words
+    half's range (on a log scale) beyond it on either side, copies of a text counting once. Perplexities of words
     have only an upper limit: low ones are those of texts with copies. A null language is one
     of its own; an empty table gives an empty result. ``text_key`` is a hash of the
     text, which tells apart rows that share an id. A model of more than
@@ -325,10 +328,13 @@ def judged(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_c
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = stored(rows.withColumn("base_failed", failed), "quality")
     quartiles = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 10000) for m in ("log_perplexity", "log_word_perplexity")]
-    bands = (rows.where("not base_failed").groupBy(F.col("lang").alias("_lang")).agg(quartiles[0].alias("_q"), quartiles[1].alias("_w"))
-             .select("_lang", (F.expr("_q[0]") - width * F.expr("_q[1] - _q[0]")).alias("_low"),
-                     (F.expr("_q[1]") + width * F.expr("_q[1] - _q[0]")).alias("_high"),
-                     (F.expr("_w[1]") + width * F.expr("_w[1] - _w[0]")).alias("_high_word")))
+    different = rows.where("not base_failed").groupBy("lang", "text_key").agg(
+        F.first("log_perplexity").alias("log_perplexity"), F.first("log_word_perplexity").alias("log_word_perplexity"))
+    reach = F.greatest(width * F.expr("_q[1] - _q[0]"), F.lit(LEAST_REACH))
+    word_reach = F.greatest(width * F.expr("_w[1] - _w[0]"), F.lit(LEAST_WORD_REACH))
+    bands = (different.groupBy(F.col("lang").alias("_lang")).agg(quartiles[0].alias("_q"), quartiles[1].alias("_w"))
+             .select("_lang", (F.expr("_q[0]") - reach).alias("_low"), (F.expr("_q[1]") + reach).alias("_high"),
+                     (F.expr("_w[1]") + word_reach).alias("_high_word")))
     joined = rows.join(bands, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     inside = F.col("log_perplexity").between(F.col("_low"), F.col("_high")) & (F.col("log_word_perplexity") <= F.col("_high_word"))
     return joined.select(

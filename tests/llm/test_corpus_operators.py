@@ -226,6 +226,14 @@ def test_ordinary_words_in_random_order_are_rejected(spark):
     assert not rows[120].kept and not rows[121].kept and sum(r.kept for r in rows.values()) >= 115
 
 
+def test_copies_do_not_shut_out_other_texts(spark):
+    rng = random.Random(6)
+    texts = [chained(rng, 300) for _ in range(40)]
+    made = spark.createDataFrame([(i, texts[i] if i < 40 else texts[0], "fr") for i in range(200)], "doc_id bigint, text string, lang string")
+    kept = {r.doc_id for r in quality.judged(made).where("kept").collect()}
+    assert len(kept & set(range(1, 40))) >= 37
+
+
 def test_word_pair_model_holds_every_pair(spark):
     texts = ["the cat sat on the mat", "the cat ate the hat", "The dog, the cat", "", None, "\u732b\u304c\u597d\u304d"]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
