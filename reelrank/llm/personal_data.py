@@ -58,7 +58,7 @@ def _mod97(iban: Column) -> Column:
     return F.aggregate(moved, F.lit(0), lambda r, c: (r * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97) == 1
 
 
-def _passes(kind: str, match: Column, near: Column | None) -> Column:
+def _passes(kind: str, match: Column, near: Column) -> Column:
     if kind == "email":
         return F.lit(True)
     if kind == "ip":
@@ -70,7 +70,7 @@ def _passes(kind: str, match: Column, near: Column | None) -> Column:
         return F.length(_digits(match)).between(9, 15)
     checked = _mod97(match) if kind == "iban" else F.lit(False)
     score = (F.lit(BASE_SCORE) + F.when(checked, CHECK_SCORE).otherwise(0.0)
-             + F.when(near.rlike(_CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0))
+             + F.when(near, CONTEXT_SCORE).otherwise(0.0))
     return score >= LEAST_SCORE - 1e-9
 
 
@@ -78,23 +78,36 @@ def _spans(text: Column, kind: str) -> Column:
     """Start and end, in code points, of the confirmed matches of ``kind``.
 
     The text between matches tells where they lie: each match starts after all
-    gaps and matches before it.
+    gaps and matches before it. Context words count on both sides of a match, and
+    for all matches of a list: those that follow each other closely. Matches that
+    need a context word wait until one comes or their list ends.
     """
-    pattern = _PATTERNS[kind]
+    pattern, spans = _PATTERNS[kind], "array<struct<start:bigint,end:bigint>>"
     pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("found"))
+    none = F.array().cast(spans)
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("found"), none.alias("waiting"), F.lit(False).alias("near"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
         end = begin + F.coalesce(F.length(pair["match"]), F.lit(0))
-        near = F.right(pair["gap"], F.lit(_CONTEXT_CHARS)) if kind in _CONTEXT else None
         hit = F.array(F.struct(begin.cast("bigint").alias("start"), end.cast("bigint").alias("end")))
-        good = pair["match"].isNotNull() & _passes(kind, pair["match"], near)
-        return F.struct(end.cast("bigint").alias("at"), F.when(good, F.concat(state["found"], hit)).otherwise(state["found"]).alias("found"))
-
-    found = F.aggregate(pairs, start, step, lambda state: state["found"])
+        is_match = pair["match"].isNotNull()
+        if kind not in _CONTEXT:
+            good = is_match & _passes(kind, pair["match"], F.lit(False))
+            return F.struct(end.cast("bigint").alias("at"), F.when(good, F.concat(state["found"], hit)).otherwise(state["found"]).alias("found"),
+                            state["waiting"].alias("waiting"), state["near"].alias("near"))
+        close = F.length(pair["gap"]) <= _CONTEXT_CHARS
+        after = F.substring(pair["gap"], 1, _CONTEXT_CHARS).rlike(_CONTEXT[kind])
+        near = F.right(pair["gap"], F.lit(_CONTEXT_CHARS)).rlike(_CONTEXT[kind]) | (close & state["near"])
+        good = is_match & _passes(kind, pair["match"], near)
+        maybe = is_match & ~good & _passes(kind, pair["match"], F.lit(True))
+        found = F.concat(state["found"], F.when(after, state["waiting"]).otherwise(none), F.when(good, hit).otherwise(none))
+        waiting = F.concat(F.when(close & ~after, state["waiting"]).otherwise(none), F.when(maybe, hit).otherwise(none))
+        return F.struct(end.cast("bigint").alias("at"), found.alias("found"), waiting.alias("waiting"), near.alias("near"))
+
+    found = F.array_sort(F.aggregate(pairs, start, step, lambda state: state["found"]))
     worth = text.contains(_HINTS[kind]) if kind in _HINTS else text.rlike(pattern)
-    return F.when(worth, found).otherwise(F.array().cast("array<struct<start:bigint,end:bigint>>"))
+    return F.when(worth, found).otherwise(none)
 
 
 def _labelled(spans: Column, kind: str) -> Column:

@@ -144,6 +144,17 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1] == "é write <email><email> or 10.0.0.256, <ip>; card <card> not 4111 1111 1111 1112; <phone>." and masked[3] is None
 
 
+def test_labels_count_for_lists_and_on_both_sides(spark):
+    # All numbers are made up.
+    column = "\n".join(f"{i}-45-6789" for i in range(100, 140))
+    far = "and nothing else is said about it in this long text, " * 3
+    texts = ["Social security numbers: 123-45-6789, 987-65-4321", "123-45-6789 (SSN)", f"SSN\n{column}", f"{column}\nare SSNs",
+             f"ssn 123-45-6789 {far} 987-65-4321", f"123-45-6789 {far} ssn", "part 123-45-6789"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.found] for r in personal_data.with_personal_data(made).collect()}
+    assert found == {0: ["123-45-6789", "987-65-4321"], 1: ["123-45-6789"], 2: column.split(), 3: column.split(), 4: ["123-45-6789"], 5: [], 6: []}
+
+
 def test_text_measures_equal_plain_counts():
     rng = random.Random(4)
     texts = [*ODD_TEXTS, *("".join(rng.choice(["a", "b", "c#", "é|"]) + rng.choice(" \n\t") for _ in range(n)) for n in range(40)), words(rng, 500)]
