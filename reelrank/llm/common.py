@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 
 from reelrank.session import work_path
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no space between words, so
+# each character counts as a word.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+
 
 def documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``name`` below ``data_dir``."""

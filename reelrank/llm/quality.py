@@ -12,7 +12,6 @@ model holds every pair of neighbouring words, and a text has to be likely by bot
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -24,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import small_batches, stored
+from reelrank.llm.common import UNSPACED, small_batches, stored
 
 ORDER = 4
 # A model of up to so many n-grams is sent to every task: 160 MB there.
@@ -39,9 +38,6 @@ _SYMBOL_CHARS = b"#*$%&|<>"
 _SYMBOLS_EACH = [bytes([b]) for b in _SYMBOL_CHARS]
 _ALIKE = bytes.maketrans(_SYMBOL_CHARS, b"#" * len(_SYMBOL_CHARS))
 _NO_MARKS = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
-# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no space between words, so
-# each character counts as a word.
-_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
 def ngrams(text: str | None) -> Iterator[np.ndarray]:
@@ -133,7 +129,7 @@ def _neighbours(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     Both ends of the text count as a word with the hash 0."""
     text = (text or "").lower()
     if not text.isascii():
-        text = _UNSPACED.sub(r" \1 ", text)
+        text = UNSPACED.sub(r" \1 ", text)
     words = text.encode("utf-8", "replace").translate(_NO_MARKS).split()
     hashes = np.zeros(len(words) + 2, np.uint64)
     hashes[1:-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

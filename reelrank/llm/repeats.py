@@ -12,26 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.llm.common import small_batches
+from reelrank.llm.common import UNSPACED, small_batches
 
-_SENTENCE_END = re.compile(r"[.!?…]+\s+")
+_SENTENCE_END = re.compile(r"[.!?…]+\s+|[。！？｡．]+[」』”’）]*\s*")
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
 def units(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
     """Start, end and digest of every line of ``text`` and of the sentences of
     lines that hold several. Letter case and white space don't count; units of
-    fewer than ``min_words`` words are left out. A line's span takes in its line end."""
+    fewer than ``min_words`` words are left out; where no spaces stand between words, two
+    characters count as one. A line's span takes in its line end."""
+
+    def long_enough(part: str, words: list[str]) -> bool:
+        return len(words) >= min_words or (not part.isascii() and len(UNSPACED.findall(part)) >= 2 * min_words)
+
     at = 0
     for line in text.split("\n"):
         words = line.lower().split()
-        if len(words) >= min_words:
+        if long_enough(line, words):
             yield at, min(at + len(line) + 1, len(text)), xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
             cuts = [m.end() for m in _SENTENCE_END.finditer(line)]
-            if cuts and len(words) > min_words:
+            if cuts and len(words) != min_words:
                 for s, e in zip([0, *cuts], [*cuts, len(line)], strict=True):
                     words = line[s:e].lower().split()
-                    if len(words) >= min_words:
+                    if long_enough(line[s:e], words):
                         yield at + s, at + e, xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
         at += len(line) + 1
 

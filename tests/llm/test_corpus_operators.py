@@ -132,6 +132,14 @@ def test_repeated_lines_and_sentences_stay_once(spark):
         assert "".join(text[s.start:s.end] for s in got[doc_id].kept_spans) == got[doc_id].text if text else True
 
 
+def test_repeated_text_without_spaces_stays_once(spark):
+    line, other = "昔々ある所にお爺さんとお婆さんが住んでいました。", "今日はとても良い天気なので散歩に行きます！"
+    thai = "กาลครั้งหนึ่งนานมาแล้วมีชายชราคนหนึ่ง"
+    rows = [(1, line + other), (2, f"短い。{line}"), (3, other), (4, thai), (5, f"{thai}\n短い。"), (6, "短い。")]
+    got = {r.doc_id: r.text for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: line + other, 2: "短い。", 3: "", 4: thai, 5: "短い。", 6: "短い。"}
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Addresses and numbers are made up; the card and account numbers are public test values.
     text = "é write a.b@x.example_c@y.example or 10.0.0.256, 10.0.0.1; card 4111 1111 1111 1111 not 4111 1111 1111 1112; +1 (202) 555-0100."
