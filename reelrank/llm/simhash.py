@@ -70,15 +70,35 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     prints = stored(with_simhash(df, id_col, text_col, shingle_words), "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(close_pairs(classes.select("fingerprint"), max_bits))
-    labelled = (classes.join(roots, classes.fingerprint == roots.node, "left")
-                .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
+    labelled = _with_component(classes, max_bits)
     firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     members = labelled.join(firsts, "component").select("fingerprint", "component_id")
     return (prints.join(members, "fingerprint")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
+def _with_component(classes: DataFrame, max_bits: int) -> DataFrame:
+    """``classes``, a row for each ``fingerprint``, with a ``component`` that linked ones share."""
+    roots = connected_components(close_pairs(classes.select("fingerprint"), max_bits))
+    return (classes.join(roots, classes.fingerprint == roots.node, "left")
+            .select(*classes.columns, F.coalesce("component", "fingerprint").alias("component")))
+
+
+def one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of each group of near duplicates, unchanged: the one with the lowest
+    id (null ids last), then the lowest hash of its text; of equal ones, any."""
+    keyed = df.select(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key")).alias("row"),
+                      F.col(text_col))
+    prints = stored(with_simhash(keyed, "row", text_col, shingle_words).withColumnRenamed("doc_id", "row"), "fingerprints")
+    classes = prints.groupBy("fingerprint").agg(F.min("row").alias("first"))
+    firsts = _with_component(classes, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    times = prints.groupBy("row.id", "row.key").agg(F.count("*").alias("_times")).toDF("_id", "_key", "_times")
+    chosen = stored(times.join(firsts, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("key")), "left_semi"), "firsts")
+    kept = df.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key")))
+    # Only rows that repeat are brought together.
+    return (kept.where("_times = 1").unionByName(kept.where("_times > 1").dropDuplicates(["_id", "_key"])).select(*df.columns))
+
+
 def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints (the one column
     of ``prints``, bigint) that are at most ``max_bits`` apart.

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelrank.llm import bpe, fingerprint, lengths, packing, personal_data, quality, repeats, simhash, token_files, warc
 from reelrank.llm.common import tokenizer_file
 from reelrank.llm.components import connected_components
@@ -95,6 +96,15 @@ def test_simhash_groups_equal_brute_force(spark, docs):
     assert len(rows) == docs.count() and {r.component_id for r in rows if r.doc_id in (0, 1, 2)} == {0}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(12)
+    a, b, c, d = (words(rng, 200) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (None, b), (None, d), (None, d), (None, None), (None, None)]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("n_chars", F.length("text").cast("bigint"))
+    got = corpus_pipeline.one_of_each(spark, made, "").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter([(1, a), (3, b), (3, c), (None, d), (None, None)])
+
+
 def test_close_pairs_connect_what_all_pairs_connect(spark):
     rng = random.Random(7)
     centre = rng.getrandbits(64)
