@@ -1,8 +1,8 @@
 """Find and mask personal data with Spark's own functions only.
 
 Patterns propose spans: e-mail and IP addresses, card and phone numbers, and
-IBANs. Check sums confirm numbers, and words near an IBAN candidate or a number
-decide cases that the check sum leaves open.
+IBANs. Check sums confirm numbers; words near an identity number, which has no
+check sum, confirm it.
 """
 
 from __future__ import annotations
@@ -71,7 +71,8 @@ def _passes(kind: str, match: Column, near: Column) -> Column:
     checked = _mod97(match) if kind == "iban" else F.lit(False)
     score = (F.lit(BASE_SCORE) + F.when(checked, CHECK_SCORE).otherwise(0.0)
              + F.when(near, CONTEXT_SCORE).otherwise(0.0))
-    return score >= LEAST_SCORE - 1e-9
+    enough = score >= LEAST_SCORE - 1e-9
+    return checked & enough if kind == "iban" else enough
 
 
 def _spans(text: Column, kind: str) -> Column:

@@ -173,6 +173,12 @@ def test_labels_count_for_lists_and_on_both_sides(spark):
     assert found == {0: ["123-45-6789", "987-65-4321"], 1: ["123-45-6789"], 2: column.split(), 3: column.split(), 4: ["123-45-6789"], 5: [], 6: []}
 
 
+def test_account_numbers_must_pass_their_check(spark):
+    # The first is a public test value, the second the same with a wrong digit.
+    made = spark.createDataFrame([("bank account DE89370400440532013000 or DE89370400440532013001",)], "text string")
+    assert personal_data.masked(made).first().text == "bank account <iban> or DE89370400440532013001"
+
+
 def test_text_measures_equal_plain_counts():
     rng = random.Random(4)
     texts = [*ODD_TEXTS, *("".join(rng.choice(["a", "b", "c#", "é|"]) + rng.choice(" \n\t") for _ in range(n)) for n in range(40)), words(rng, 500)]
