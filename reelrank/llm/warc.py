@@ -36,13 +36,14 @@ def sha1_label(hex_digest: str) -> str:
     return "sha1:" + base64.b32encode(bytes.fromhex(hex_digest)).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, hex_digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, hex_digest: str, refers_to: int | None) -> bytes:
     """One gzip member: a response, or a revisit of the page ``refers_to``, which
-    leaves its payload out but keeps the HTTP headers with the payload's length."""
+    leaves its payload out but keeps the HTTP headers with the payload's length. A
+    page without an id gets a random record id."""
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>",
         "WARC-Date": _DATE,
         "WARC-Target-URI": "".join((url or "").split()),
         "Content-Type": "application/http; msgtype=response",
@@ -89,11 +90,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
     files below ``folder``, one for each task, and return their paths.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
-    largest ``page_id`` is stored, and the others are revisits of it. Rows
-    without a page_id are left out. A task that runs again writes a new file,
+    largest ``page_id`` is stored, and the others are revisits of it. Pages
+    without a page_id are stored whole. A task that runs again writes a new file,
     and only files of finished tasks are returned.
     """
-    known = pages.where("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    known = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     keyed = known.select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"), F.octet_length("html").alias("bytes"))
     large = keyed.where(F.col("bytes") >= least_bytes)
     owners = large.groupBy("digest").agg(F.max("page_id").alias("owner"), F.min("page_id").alias("other")).where("owner > other")
@@ -116,7 +117,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
 
 
 def read_archives(paths: DataFrame, folder: str) -> DataFrame:
-    """One row for each record of the files in ``paths``: ``page_id``, ``url``,
+    """One row for each record of the files in ``paths``: ``page_id`` (null if the page had none), ``url``,
     ``payload_bytes`` and ``payload_digest`` of the full payload (hexadecimal
     SHA-1), ``record_type``, ``refers_to``, and ``payload`` (null for revisits)."""
 
@@ -144,7 +145,7 @@ def read_archives(paths: DataFrame, folder: str) -> DataFrame:
 
 def _row(headers: dict[str, str], block: bytes) -> dict:
     head, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda name: int(headers[name].rstrip(">").rpartition(":")[2]) if name in headers else None
+    number = lambda name: int(headers[name].rstrip(">").rpartition(":")[2]) if headers.get(name, "").startswith("<urn:page:") else None
     lengths = [int(x.partition(b":")[2]) for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:")]
     digest = base64.b32decode(headers["warc-payload-digest"].removeprefix("sha1:")).hex()
     whole = headers["warc-type"] == "response"

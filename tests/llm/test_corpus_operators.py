@@ -308,10 +308,10 @@ def test_archives_round_trip_and_damage_is_noticed(spark, tmp_path):
     rows = [(1, "u v", page), (9, "u", page), (5, None, page), (2, "u", None), (3, "u", "small"), (4, "u", "small"), (None, "u", "x"), (9, "u", page)]
     folder = f"file://{tmp_path}/w"
     paths = warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder)
-    got = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to, r.payload_digest) for r in warc.read_archives(paths, folder).collect())
+    got = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to, r.payload_digest) for r in warc.read_archives(paths, folder).fillna(-1, "page_id").collect())
     sha = lambda t: hashlib.sha1(t.encode()).hexdigest()
     big = len(page.encode())
-    assert got == [(1, big, "revisit", 9, sha(page)), (2, 0, "response", None, sha("")), (3, 5, "response", None, sha("small")),
+    assert got == [(-1, 1, "response", None, sha("x")), (1, big, "revisit", 9, sha(page)), (2, 0, "response", None, sha("")), (3, 5, "response", None, sha("small")),
                    (4, 5, "response", None, sha("small")), (5, big, "revisit", 9, sha(page)), *[(9, big, "response", None, sha(page))] * 2]
     name = next(r.path for r in paths.collect() if r.n_records)
     with open(name, "rb") as file:
