@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, lengths, packing, personal_data, quality, repeats, simhash, token_files, warc
+from reelrank.llm import bpe, lengths, neighbours, packing, personal_data, quality, repeats, simhash, token_files, warc
 from reelrank.llm.common import documents, new_folder, tokenizer_file
 
 
@@ -62,3 +62,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each token of every document lies in training sequences of 2048."""
     return packing.packed(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), end_id=1)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    found = neighbours.nearest(documents(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.withColumnRenamed("id", "vec_id").select("query_id", "rank", "vec_id", "score")
