@@ -39,17 +39,17 @@ def rotated(units: np.ndarray, table: int) -> np.ndarray:
     rotation: first the positive directions, then the negative ones."""
     width = 1 << (units.shape[1] - 1).bit_length()
     rng = np.random.default_rng((_SEED, table, width))
-    x = np.zeros((len(units), width), np.float32)
-    x[:, :units.shape[1]] = units
+    x = np.zeros((width, len(units)), np.float32)
+    x[:units.shape[1]] = units.T
     for _ in range(_ROTATIONS):
-        x *= rng.choice(np.array([-1, 1], np.float32), width)
+        x *= rng.choice(np.array([-1, 1], np.float32), (width, 1))
         step = 1
         while step < width:
-            pairs = x.reshape(len(x), -1, 2, step)
-            x = np.stack((pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]), axis=2).reshape(len(x), width)
+            first, second = x.reshape(-1, 2, step, len(units)).swapaxes(0, 1)
+            x = np.stack((first + second, first - second), axis=1).reshape(x.shape)
             step *= 2
         x /= np.float32(width**0.5)
-    return np.concatenate((x, -x), axis=1)
+    return np.concatenate((x, -x)).T
 
 
 @dataclass
@@ -74,27 +74,31 @@ class _Queries:
 
     def meet(self, ids: np.ndarray, units: np.ndarray) -> None:
         """Compare the queries with the rows in their cells, each pair once."""
-        cells = [rotated(units, table).argmax(axis=1) for table in range(len(self.probed))]
+        seen = np.empty(0, np.int64)
         for table, probed in enumerate(self.probed):
-            for cell in np.unique(cells[table]):
-                rows, queries = np.flatnonzero(cells[table] == cell), np.flatnonzero(probed[:, cell])
+            met, cells = [np.empty((2, 0), np.int64)], rotated(units, table).argmax(axis=1)
+            for cell in np.unique(cells):
+                rows, queries = np.flatnonzero(cells == cell), np.flatnonzero(probed[:, cell])
                 if not len(queries):
                     continue
                 near = self.units[queries] @ units[rows].T
-                for earlier in range(table):
-                    near[self.probed[earlier][queries][:, cells[earlier][rows]]] = -np.inf
                 needed = self.found.needed[queries]
                 if len(rows) > self.found.most:
                     needed = np.maximum(needed, np.partition(near, -self.found.most, axis=1)[:, -self.found.most])
-                q, r = np.nonzero((near >= needed[:, None] - _NEARLY) & (near > -np.inf))
-                q, r = queries[q], rows[r]
-                scores = (self.units[q] * units[r]).sum(axis=1)
-                own = (self.ids[q] == ids[r]) & (self.units[q] == units[r]).all(axis=1)
-                self.found.add(q, scores, ids[r], own)
+                q, r = np.nonzero(near >= needed[:, None] - _NEARLY)
+                met.append(np.stack((queries[q], rows[r])))
+            q, r = np.concatenate(met, axis=1)
+            # Pairs that met in an earlier table are known already.
+            pairs = q * len(ids) + r
+            new = ~np.isin(pairs, seen)
+            q, r, seen = q[new], r[new], np.concatenate((seen, pairs[new]))
+            scores = (self.units[q] * units[r]).sum(axis=1)
+            own = (self.ids[q] == ids[r]) & (self.units[q] == units[r]).all(axis=1)
+            self.found.add(q, scores, ids[r], own)
 
 
 def nearest(df: DataFrame, wanted: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-            tables: int = 4, probes: int = 20) -> DataFrame:
+            tables: int = 8, probes: int = 12) -> DataFrame:
     """The ``k`` rows found nearest to each row that is ``wanted``: ``query_id``,
     ``rank``, ``id`` and ``score`` (the cosine).
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.common import small_batches, stored
 
-# Queries that one pass over the table answers: 2 MB for vectors of 64 doubles.
-QUERIES_AT_ONCE = 4096
+# Queries that one pass over the table answers: 1 MB for vectors of 64 doubles.
+QUERIES_AT_ONCE = 2048
 # Stands for a missing id, which comes last among equals.
 NO_ID = (1 << 63) - 1
 
