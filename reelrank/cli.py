@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from reelrank.plans import catalog, experiment, feedback, harvest, ratings, raw_files, serving, streams
+from reelrank.plans import analysis, catalog, experiment, feedback, harvest, ratings, raw_files, serving, streams
 from reelrank.session import build_session
 
 JOBS = {
@@ -25,6 +25,7 @@ JOBS = {
         (harvest, ["genre_quota", "harvest_frontier", "title_urls", "crawl_status_by_title",
                    "extract_title_fields", "extract_summaries", "harvest_metadata", "refresh_catalog"]),
         (raw_files, ["import_raw_files"]),
+        (analysis, ["similar_movies", "site_score_at_rating", "movie_rating_trend"]),
         (feedback, ["parse_rating_events", "classify_rating_changes", "upsert_app_ratings",
                     "apply_rating_updates", "stale_users", "onboarding_status", "elicit_ratings",
                     "register_users", "colliding_user_ids", "append_onboarding_ratings", "find_account"]),

@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT32_MAX = 2147483647
+# Doubles from here on round to infinity as floats.
+FLOAT_LIMIT = 3.4028235677973366e38
 
 # A plain decimal as written in the rating file: digits, optionally a point
 # and more digits. No sign, comma, exponent or NaN.
@@ -29,18 +31,23 @@ def positive_int32(c: str | Column) -> Column:
     return c.isNotNull() & (c >= 1) & (c <= INT32_MAX)
 
 
-def rating_number(c: str | Column) -> Column:
-    """The text, blanks trimmed, read as a double; NULL unless it is a decimal
-    number that a float can hold."""
+def decimal_number(c: str | Column) -> Column:
+    """The text, blanks trimmed, read as a double; NULL unless it is a decimal number."""
     text = F.trim(_col(c))
-    value = F.when(text.rlike(DECIMAL), text.try_cast("double"))
-    return F.when(finite(value.cast("float")), value)
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
-def finite(c: str | Column) -> Column:
-    """True for a non-null value that is neither NaN nor infinite."""
-    c = _col(c)
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
+def fits_float(c: str | Column) -> Column:
+    """True for a number that is finite as a float; NULL stays NULL, so a filter on
+    this alone drops it. Names its argument once: Spark evaluates it as often as it
+    stands in the plan."""
+    return F.abs(_col(c)) < FLOAT_LIMIT
+
+
+def rating_number(c: str | Column) -> Column:
+    """``decimal_number``, but NULL where a float can't hold it."""
+    value = decimal_number(c)
+    return F.when(fits_float(value), value)
 
 
 def is_plain_decimal(c: str | Column) -> Column:

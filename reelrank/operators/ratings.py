@@ -12,27 +12,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import genre_set
-from reelrank.functions.values import (epoch_seconds_to_timestamp, finite,
+from reelrank.functions.values import (decimal_number,
+                                       epoch_seconds_to_timestamp, fits_float,
                                        hash_bucket, is_half_star,
-                                       is_plain_decimal, positive_int32,
-                                       rating_number)
+                                       is_plain_decimal, positive_int32)
 from reelrank.operators.ordinal import with_ordinal
 
 TRIPLE = ["user_id", "movie_id", "rating"]
 
 
-def clean_ratings(raw: DataFrame) -> DataFrame:
-    """Typed (user_id int, movie_id, rating float) rows the model jobs consume.
+def typed_ratings(raw: DataFrame) -> DataFrame:
+    """Typed (user_id int, movie_id, rating float, ts) rows of the raw log.
 
     Keeps rows whose ids fit a positive 32-bit int (MLlib ALS needs int ids)
     and whose trimmed rating text reads as a finite number. There is no range
-    check; repeats are kept and the timestamp is dropped.
+    check, and repeats are kept.
     """
-    value = rating_number("rating")
-    return (raw.where(positive_int32("user_id") & positive_int32("movie_id") & finite(value))
+    value = decimal_number("rating")
+    return (raw.where(positive_int32("user_id") & positive_int32("movie_id") & fits_float(value))
             .select(F.col("user_id").cast("int").alias("user_id"),
                     F.col("movie_id"),
-                    value.cast("float").alias("rating")))
+                    value.cast("float").alias("rating"), "ts"))
+
+
+def clean_ratings(raw: DataFrame) -> DataFrame:
+    """The rows the model jobs consume: ``typed_ratings`` without the time."""
+    return typed_ratings(raw).drop("ts")
 
 
 def dedupe_ratings(ratings: DataFrame) -> DataFrame:
@@ -51,11 +56,8 @@ def latest_rating_per_pair(raw: DataFrame) -> DataFrame:
     rating. Both steps aggregate plain numbers, so they hash rows and reduce
     them before the shuffle.
     """
-    value = rating_number("rating")
     oldest = -(1 << 63)
-    typed = (raw.where(positive_int32("user_id") & positive_int32("movie_id") & finite(value))
-             .select(F.col("user_id").cast("int").alias("user_id"), "movie_id",
-                     value.cast("float").alias("rating"), F.coalesce("ts", F.lit(oldest)).alias("ts")))
+    typed = typed_ratings(raw).withColumn("ts", F.coalesce("ts", F.lit(oldest)))
     per_time = typed.groupBy("user_id", "movie_id", "ts").agg(F.max("rating").alias("rating"))
     latest = per_time.groupBy("user_id", "movie_id").agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))
     return latest.select("user_id", "movie_id", "rating",
