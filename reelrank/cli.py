@@ -29,7 +29,8 @@ JOBS = {
         (feedback, ["parse_rating_events", "classify_rating_changes", "upsert_app_ratings",
                     "apply_rating_updates", "stale_users", "onboarding_status", "elicit_ratings",
                     "register_users", "colliding_user_ids", "append_onboarding_ratings", "find_account"]),
-        (streams, ["stream_ratings", "stream_onboarding_gate", "stream_refresh"]),
+        (streams, ["stream_ratings", "stream_onboarding_gate", "stream_refresh", "stream_clicks_per_hour",
+                   "stream_rating_sessions", "stream_reminders"]),
         (experiment, ["run_experiment", "tune_als_grid", "predict_holdout", "mean_baseline_rmse",
                       "recommend_all_users", "unseen_recommendations", "save_and_reload_model", "evaluate_recommendations",
                       "compare_models"]),

@@ -29,14 +29,10 @@ PAIR = ["user_id", "movie_id"]
 MIN_RATINGS = 5
 
 
-def parse_rating_events(raw: DataFrame) -> DataFrame:
-    """One typed row per distinct seq, with ``valid`` for applicable events.
+def typed_events(raw: DataFrame) -> DataFrame:
+    """Every row of the raw feed typed, with ``valid`` for applicable events.
 
     valid = a user, op add or update, and a parsed movie and rating.
-    Redelivered copies share a seq and are identical, so they type
-    identically: each row is parsed where it lies and the compact typed rows
-    (not the payload text) are deduplicated, a hash aggregate that collapses
-    copies map-side before the shuffle.
     """
     parsed = raw.withColumn("_v", parse_payload("payload"))
     # The typed fields come out of a generator over the parsed payload. A
@@ -45,12 +41,23 @@ def parse_rating_events(raw: DataFrame) -> DataFrame:
     # per row; each row is parsed exactly once.
     fields = F.inline(F.array(F.struct(payload_movie_id(F.col("_v")).alias("movie_id"),
                                        payload_rating(F.col("_v")).alias("rating"))))
-    typed = parsed.select("seq", "user_id", "op", fields, "event_ts").distinct()
+    typed = parsed.select("seq", "user_id", "op", fields, "event_ts")
     valid = (F.col("user_id").isNotNull() & F.col("op").isin("add", "update")
              & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
     return typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+def parse_rating_events(raw: DataFrame) -> DataFrame:
+    """``typed_events``, one row per distinct seq.
+
+    Redelivered copies share a seq and are identical, so they type
+    identically: each row is parsed where it lies and the compact typed rows
+    (not the payload text) are deduplicated, a hash aggregate that collapses
+    copies map-side before the shuffle.
+    """
+    return typed_events(raw).distinct()
+
+
 def valid_events(parsed: DataFrame) -> DataFrame:
     """The applicable events only, with the columns the store needs."""
     return parsed.where("valid").select("seq", "user_id", "op", "movie_id", "rating")
