@@ -21,7 +21,8 @@ JOBS = {
                    "rating_quality_report", "union_ratings_distinct", "ingest_rating_log", "ingest_tags"]),
         (catalog, ["load_movies_with_links", "align_items_links", "latest_title_meta", "build_catalog",
                    "catalog_coverage", "home_shelf", "item_cards", "overlay_user_ratings",
-                   "search_titles_normalized", "search_titles_literal", "browse_catalog", "export_catalog_csv", "shared_imdb_links"]),
+                   "search_titles_normalized", "search_titles_literal", "browse_catalog", "export_catalog_csv", "shared_imdb_links",
+                   "rate_movies_page"]),
         (harvest, ["genre_quota", "harvest_frontier", "title_urls", "crawl_status_by_title",
                    "extract_title_fields", "extract_summaries", "harvest_metadata", "refresh_catalog"]),
         (raw_files, ["import_raw_files"]),
@@ -36,7 +37,7 @@ JOBS = {
                       "compare_models"]),
         (serving, ["train_serving_model", "refresh_recommendations", "onboard_users", "user_report",
                    "user_history", "onboarding_candidates", "serve_saved_model", "recommend_from_catalog",
-                   "refresh_stale_only"]),
+                   "refresh_stale_only", "published_recommendations"]),
     ]
     for name in names
 }

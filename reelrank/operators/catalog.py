@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import lower_all, sanitize
 from reelrank.functions.values import rating_number
+from reelrank.session import ensure_checkpoint_dir
 
 META_FIELDS = ["title", "year", "poster", "rating", "summary", "time", "genres"]
 
@@ -28,15 +29,13 @@ def load_movies_with_links(movies: DataFrame, links: DataFrame) -> DataFrame:
 def latest_title_meta(meta: DataFrame) -> DataFrame:
     """Newest harvested record per imdb_id, with the number of records seen.
 
-    Crawl reruns append records; records equal in (imdb_id, harvested_at) are
-    copies, so ``max_by`` over harvested_at picks one well-defined record.
-    Partial aggregation keeps a title harvested many times cheap.
+    Crawl reruns append records, and records equal in (imdb_id, harvested_at) are
+    copies. The newest time of each title is found on two narrow columns; only the
+    records of that time are read whole.
     """
     fields = ["title", "year", "poster", "rating", "summary", "time", "genres", "harvested_at"]
-    rec = F.struct(*[F.col(c) for c in fields])
-    latest = meta.groupBy("imdb_id").agg(F.max_by(rec, "harvested_at").alias("r"),
-                                         F.count(F.lit(1)).alias("runs"))
-    return latest.select("imdb_id", *[F.col(f"r.{c}").alias(c) for c in fields], "runs")
+    newest = meta.groupBy("imdb_id").agg(F.max("harvested_at").alias("harvested_at"), F.count(F.lit(1)).alias("runs"))
+    return meta.join(newest, ["imdb_id", "harvested_at"]).select("imdb_id", *fields, "runs").distinct()
 
 
 def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -146,6 +145,16 @@ def overlay_user_ratings(catalog: DataFrame, app_ratings: DataFrame, user_id: in
     return catalog.select("movie_id", "title").join(mine, "movie_id", "left")
 
 
+def rate_movies_page(page: DataFrame, app_ratings: DataFrame, user_id: int | Column, minimum: int = 5) -> DataFrame:
+    """A page of ``browse_catalog`` with one user's own ratings (the largest if
+    repeated), and how many more movies the user has to rate to get recommendations."""
+    uid = user_id if isinstance(user_id, Column) else F.lit(user_id)
+    own = app_ratings.where(F.col("user_id") == uid).groupBy("movie_id").agg(F.max("rating").cast("float").alias("my_rating"))
+    missing = own.select(F.greatest(F.lit(minimum) - F.count("movie_id"), F.lit(0)).cast("int")).scalar()
+    return page.join(own, "movie_id", "left").select(
+        "ordinal", "movie_id", *[c for c in page.columns if c not in ("ordinal", "movie_id")], "my_rating", missing.alias("missing"))
+
+
 def title_matches(title: str | Column, text: str, normalized: bool) -> Column:
     """Search predicate: the sanitised, lower-cased query inside the title.
 
@@ -215,12 +224,14 @@ def browse_catalog(catalog: DataFrame, genre: str | None = None, text: str | Non
     """One page of matches by movie_id, with the total and page count.
 
     The genre must equal an element of the lower-cased genres; the text is
-    matched in literal mode. Both apply when both are given.
+    matched in literal mode. Both apply when both are given. The matches are
+    checkpointed, so that counting and paging them build the catalog once.
     """
-    matches = search_in_genre(catalog, genre, text, normalized=False)
+    ensure_checkpoint_dir(catalog.sparkSession)
+    matches = search_in_genre(catalog, genre, text, normalized=False).select(
+        "movie_id", "title", "year", "site_rating", "genres").checkpoint()
     total, pages = count_matches(matches, per_page)
-    rows = paginate(matches.select("movie_id", "title", "year", "site_rating", "genres"),
-                    ["movie_id"], page, per_page)
+    rows = paginate(matches, ["movie_id"], page, per_page)
     return rows.select("ordinal", "movie_id", "title", "year", "site_rating", "genres",
                        total.alias("total_matches"), pages.alias("total_pages"))
 

@@ -30,7 +30,7 @@ MIN_RATINGS = 5
 
 
 def typed_events(raw: DataFrame) -> DataFrame:
-    """Every row of the raw feed typed, with ``valid`` for applicable events.
+    """Every row of the raw feed typed, with its payload and ``valid`` for applicable events.
 
     valid = a user, op add or update, and a parsed movie and rating.
     """
@@ -41,7 +41,7 @@ def typed_events(raw: DataFrame) -> DataFrame:
     # per row; each row is parsed exactly once.
     fields = F.inline(F.array(F.struct(payload_movie_id(F.col("_v")).alias("movie_id"),
                                        payload_rating(F.col("_v")).alias("rating"))))
-    typed = parsed.select("seq", "user_id", "op", fields, "event_ts")
+    typed = parsed.select("seq", "user_id", "op", fields, "event_ts", "payload")
     valid = (F.col("user_id").isNotNull() & F.col("op").isin("add", "update")
              & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
     return typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
@@ -55,7 +55,7 @@ def parse_rating_events(raw: DataFrame) -> DataFrame:
     (not the payload text) are deduplicated, a hash aggregate that collapses
     copies map-side before the shuffle.
     """
-    return typed_events(raw).distinct()
+    return typed_events(raw).drop("payload").distinct()
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:

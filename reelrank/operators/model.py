@@ -24,6 +24,8 @@ from reelrank.sources.writers import latest_version_path, mark_committed, new_ve
 BLOCKS = 10
 # Most users and movies that one task scores against each other.
 USERS_AT_ONCE, MOVIES_AT_ONCE = 2048, 4096
+# Users of a block whose scores are in memory together: 8 MB.
+SCORED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -101,9 +103,9 @@ def top_movies(model: ALSModel, users: DataFrame, k: int, candidates: DataFrame
 
     Ordered by score descending, then movie_id. Only ``candidates`` (movie_id)
     take part, if given, and never a user's own ``excluded`` (user_id, movie_id).
-    Users the model doesn't know get no rows. Blocks of users meet blocks of
-    movies; each pair of blocks is scored in one task and leaves k rows for each
-    user, so neither long histories nor tied scores lengthen a list.
+    Users the model doesn't know get no rows. Users and movies are packed into
+    blocks, a row each; every pair of blocks is scored in one task and leaves k rows
+    for each user, so neither long histories nor tied scores lengthen a list.
     """
     known = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
     wanted = known.join(users.select(F.col("user_id").cast("bigint").alias("user_id")).distinct(), "user_id", "left_semi")
@@ -112,44 +114,56 @@ def top_movies(model: ALSModel, users: DataFrame, k: int, candidates: DataFrame
         movies = movies.join(candidates.select("movie_id").distinct(), "movie_id", "left_semi")
     user_blocks = 1 + model.userFactors.count() // USERS_AT_ONCE
     movie_blocks = 1 + model.itemFactors.count() // MOVIES_AT_ONCE
-    user_block = F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).alias("user_block")
-    movie_block = F.pmod(F.xxhash64("movie_id"), F.lit(movie_blocks)).alias("movie_block")
-    every = lambda n, name: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))).alias(name)
-    tasks = wanted.select("user_id", "features", user_block, every(movie_blocks, "movie_block"))
-    if excluded is None:
-        tasks = tasks.withColumn("barred", F.lit(None).cast("array<bigint>"))
-    else:
-        barred = (excluded.select(F.col("user_id").cast("bigint").alias("user_id"), "movie_id", movie_block)
-                  .groupBy("user_id", "movie_block").agg(F.collect_set("movie_id").alias("barred")))
-        tasks = tasks.join(barred, ["user_id", "movie_block"], "left")
-    offers = movies.select("movie_id", "features", movie_block, every(user_blocks, "user_block"))
-    best = (tasks.groupBy("user_block", "movie_block").cogroup(offers.groupBy("user_block", "movie_block"))
-            .applyInPandas(lambda u, m: _best_of_block(u, m, k), "user_id bigint, movie_id bigint, score float"))
+    pair = ["user_block", "movie_block"]
+    tasks = _packed(wanted.withColumnRenamed("user_id", "id"), user_blocks, "user_block", movie_blocks, "movie_block")
+    offers = _packed(movies.withColumnRenamed("movie_id", "id"), movie_blocks, "movie_block", user_blocks, "user_block")
+    if excluded is not None:
+        own = F.struct(F.col("user_id").cast("bigint").alias("user_id"), "movie_id")
+        barred = (excluded.select(F.col("user_id").cast("bigint").alias("user_id"), "movie_id").distinct()
+                  .select(F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).alias("user_block"),
+                          F.pmod(F.xxhash64("movie_id"), F.lit(movie_blocks)).alias("movie_block"), own.alias("own"))
+                  .groupBy(*pair).agg(F.collect_list("own").alias("own")))
+        tasks = tasks.join(barred.select(*pair, F.col("own.user_id").alias("by"), F.col("own.movie_id").alias("barred")), pair, "left")
+    best = (tasks.groupBy(*pair).cogroup(offers.groupBy(*pair))
+            .applyInPandas(lambda u, m: _best_of_blocks(u, m, k), "user_id bigint, movie_id bigint, score float"))
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
     return (best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
             .select("user_id", "rank", "movie_id", "score"))
 
 
-def _best_of_block(users: pd.DataFrame, movies: pd.DataFrame, k: int) -> pd.DataFrame:
-    found: dict[str, list] = {"user_id": [], "movie_id": [], "score": []}
+def _packed(factors: DataFrame, blocks: int, name: str, others: int, other: str) -> DataFrame:
+    """Blocks of ``factors`` (id, features) as one row each, once for every block that they meet."""
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(name)
+    rows = factors.groupBy(block).agg(F.array_sort(F.collect_list(F.struct("id", "features"))).alias("rows"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint"))).alias(other)
+    return rows.select(name, F.col("rows.id").alias("ids"), F.flatten("rows.features").alias("features"), every)
+
+
+def _best_of_blocks(users: pd.DataFrame, movies: pd.DataFrame, k: int) -> pd.DataFrame:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
     if len(users) and len(movies):
-        movies = movies.sort_values("movie_id")
-        ids, factors = movies["movie_id"].to_numpy(), np.stack(movies["features"].to_numpy()).astype(np.float64)
-        for user, features, barred in zip(users["user_id"], users["features"], users["barred"], strict=True):
+        (user_ids, factors), (movie_ids, offers) = ((side["ids"].iloc[0], side["features"].iloc[0].astype(np.float64)) for side in (users, movies))
+        factors, offers = factors.reshape(len(user_ids), -1), offers.reshape(len(movie_ids), -1)
+        by, barred = (users[c].iloc[0] if c in users else None for c in ("by", "barred"))
+        for start in range(0, len(user_ids), SCORED_AT_ONCE):
+            some, ids = factors[start:start + SCORED_AT_ONCE], user_ids[start:start + SCORED_AT_ONCE]
             # Summed factor by factor, so that equal movies get equal scores.
-            scores = np.zeros(len(ids))
-            for value, column in zip(features, factors.T, strict=True):
-                scores += value * column
+            scores = np.zeros((len(some), len(offers)))
+            for mine, theirs in zip(some.T, offers.T, strict=True):
+                scores += mine[:, None] * theirs
             scores = scores.astype(np.float32)
-            if barred is not None:
-                scores[np.isin(ids, barred)] = -np.inf
-            top = np.argsort(-scores, kind="stable")[:k]
-            top = top[scores[top] > -np.inf]
-            found["user_id"].append(np.full(len(top), user))
-            found["movie_id"].append(ids[top])
-            found["score"].append(scores[top])
-    kinds = {"user_id": np.int64, "movie_id": np.int64, "score": np.float32}
-    return pd.DataFrame({name: np.concatenate(found[name]) if found[name] else np.empty(0, kind) for name, kind in kinds.items()})
+            if by is not None:
+                row, column = np.searchsorted(ids, by), np.searchsorted(movie_ids, barred)
+                met = (ids[row.clip(max=len(ids) - 1)] == by) & (movie_ids[column.clip(max=len(movie_ids) - 1)] == barred)
+                scores[row[met], column[met]] = -np.inf
+            least = np.partition(scores, -k, axis=1)[:, -k] if len(offers) > k else np.full(len(some), -np.inf, np.float32)
+            user, movie = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+            order = np.lexsort((movie, -scores[user, movie], user))
+            user, movie = user[order], movie[order]
+            top = np.arange(len(user)) - np.searchsorted(user, user) < k
+            user, movie = user[top], movie[top]
+            found.append((ids[user], movie_ids[movie], scores[user, movie]))
+    return pd.DataFrame({name: np.concatenate(c) for name, c in zip(["user_id", "movie_id", "score"], zip(*found), strict=True)})
 
 
 def as_lists(ranked: DataFrame) -> DataFrame:
@@ -188,6 +202,12 @@ def flatten_lists(lists: DataFrame) -> DataFrame:
         F.col("r.movie_id").cast("bigint").alias("movie_id"), F.col("r.score").alias("score"))
 
 
+def newest_lists(published: DataFrame) -> DataFrame:
+    """Each user's newest published list: the one with the greatest list_id."""
+    newest = published.groupBy("user_id").agg(F.max("list_id").alias("list_id"))
+    return published.join(newest, ["user_id", "list_id"], "left_semi")
+
+
 def titled(flat: DataFrame, movies: DataFrame) -> DataFrame:
     """Attach titles; entries whose movie is not catalogued drop, ranks stay."""
     return flat.join(movies.select("movie_id", "title"), "movie_id").select(

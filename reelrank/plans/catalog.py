@@ -100,6 +100,15 @@ def browse_catalog(spark: SparkSession, data_dir: str, genre: str | None = BROWS
     return C.browse_catalog(catalog(spark, data_dir), genre, text, page, 8)
 
 
+def rate_movies_page(spark: SparkSession, data_dir: str, user_id: int | None = None, genre: str | None = None,
+                     text: str | None = None, page: int = 1) -> DataFrame:
+    """One catalog page to rate, with the user's own stars; by default for the smallest
+    user id that rated the first catalog movie."""
+    app, entries = read_table(spark, data_dir, "app_ratings"), catalog(spark, data_dir)
+    first = app.where(F.col("movie_id") == entries.select(F.min("movie_id")).scalar()).select(F.min("user_id")).scalar()
+    return C.rate_movies_page(C.browse_catalog(entries, genre, text, page), app, first if user_id is None else user_id)
+
+
 def export_catalog_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the catalog as CSV and read the export back with its schema."""
     path = out_dir or dataset_path(spark, data_dir, "export", "catalog_csv")
@@ -211,3 +220,14 @@ SHARED_IMDB_LINKS_SQL = """
 SELECT imdb_id, list_sort(list(movie_id)) AS movie_ids FROM links
 GROUP BY imdb_id HAVING count(*) >= 2
 """
+
+RATE_MOVIES_PAGE_SQL = f"""
+WITH c AS ({CATALOG_SQL}), own AS (
+  SELECT movie_id, max(rating) AS rating FROM app_ratings WHERE user_id = (
+    SELECT min(user_id) FROM app_ratings WHERE movie_id = (SELECT min(movie_id) FROM c)) GROUP BY movie_id
+)
+SELECT CAST(row_number() OVER (ORDER BY c.movie_id) AS INTEGER) AS ordinal, c.movie_id, title, year, site_rating, genres,
+       (SELECT count(*) FROM c) AS total_matches, CAST(ceil((SELECT count(*) FROM c) / 8.0) AS INTEGER) AS total_pages,
+       CAST(own.rating AS FLOAT) AS my_rating, CAST(greatest(5 - (SELECT count(*) FROM own), 0) AS INTEGER) AS missing
+FROM c LEFT JOIN own ON own.movie_id = c.movie_id ORDER BY c.movie_id LIMIT 8
+"""

@@ -65,6 +65,19 @@ def recommend_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "rank", "movie_id", "title", "year", "poster", "site_rating", "score")
 
 
+def published_recommendations(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """The newest published list of each user, or of one, with titles; no model is used.
+
+    Ranks are the places in the stored list; entries of unknown movies are left out.
+    """
+    published = read_table(spark, data_dir, "published_lists")
+    if user_id is not None:
+        published = published.where(F.col("user_id") == user_id)
+    movies = read_table(spark, data_dir, "movies").select("movie_id", "title", "genres")
+    return M.flatten_lists(M.newest_lists(published)).join(movies, "movie_id").select(
+        "user_id", "rank", "movie_id", "title", "genres", "score")
+
+
 def publish_lists(model, users: DataFrame, root: str, k: int = SERVED_K,
                   version: int | None = None) -> str:
     """Compute k-item lists for the users and publish them as a new version."""
@@ -189,6 +202,13 @@ SELECT s.movie_id, m.title, count(*) AS n_sampled, min(pos) AS first_seen
 FROM s JOIN movies m ON m.movie_id = s.movie_id GROUP BY s.movie_id, m.title
 """
 
+PUBLISHED_RECOMMENDATIONS_SQL = """
+SELECT l.user_id, l.rank, m.movie_id, m.title, m.genres, l.r.score AS score FROM (
+  SELECT user_id, unnest(recommendations) AS r, CAST(generate_subscripts(recommendations, 1) AS INTEGER) AS rank
+  FROM published_lists WHERE list_id IN (SELECT max(list_id) FROM published_lists GROUP BY user_id)
+) l JOIN movies m ON m.movie_id = l.r.movie_id
+"""
+
 USER_HISTORY_SQL = """
 SELECT a.user_id, CAST(row_number() OVER (PARTITION BY a.user_id ORDER BY a.rating DESC, a.movie_id) AS INTEGER) AS rank,
        a.movie_id, m.title, CAST(a.rating AS FLOAT) AS rating
