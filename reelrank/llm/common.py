@@ -44,6 +44,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with as many underscores in front as it takes for ``df`` to have none of them."""
+    taken, prefix = {c.lower() for c in df.columns}, "_"
+    while any(prefix + n in taken for n in names):
+        prefix += "_"
+    return [prefix + n for n in names]
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """``batches`` in slices of at most ``rows`` rows, so that what a task builds
     from them stays small beside them. Slices copy nothing."""

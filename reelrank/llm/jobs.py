@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import bpe, lengths, neighbours, packing, personal_data, quality, repeats, simhash, token_files, warc
-from reelrank.llm.common import documents, new_folder, tokenizer_file
+from reelrank.llm.common import documents, new_folder, stored, tokenizer_file
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_length_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents and tokens reach each length, for any context limit."""
-    return lengths.length_table(lengths.length_histogram(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken")))
+    histogram = stored(lengths.length_histogram(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken")), "lengths")
+    return lengths.length_table(histogram)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Find and mask personal data with Spark's own functions only.
 
 Patterns propose spans: e-mail and IP addresses, card and phone numbers, and
-IBANs. Check sums confirm numbers; words near an identity number, which has no
-check sum, confirm it.
+IBANs. Check sums confirm numbers; words nearby confirm identity numbers and secret
+keys, which have no check sum.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "iban", "id_number")
+from reelrank.llm.common import free_names
+
+KINDS = ("email", "ip", "card", "phone", "iban", "id_number", "secret")
 # Each pattern starts only where a run of its characters starts, or where the
 # match before it ended, and never gives back what it has taken: matches are
 # the same, and long runs cost linear time.
@@ -22,14 +26,19 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[0-9]{1,3})?)(?![A-Za-z0-9])",
     "id_number": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    # Keys and passwords: long runs with letters and digits.
+    "secret": r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/-]{0,64}[0-9])(?=[0-9_+/-]{0,64}[A-Za-z])[A-Za-z0-9_+/-]{16,}+=*+(?![.@A-Za-z0-9])",
 }
 # What a text must hold for a kind to be looked for at all.
 _HINTS = {"email": "@", "phone": "+"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _CONTEXT_CHARS = 60
+# Matches whose spans are gathered in one list.
+_BLOCK = 256
 _CONTEXT = {
     "iban": "(?i)iban|bic|swift|bank|account|konto|cuenta|compte",
     "id_number": "(?i)ssn|social|security|identi|passport|ausweis|dni|tax",
+    "secret": "(?i)token|secret|passw|api.?key|access.?key|private.?key|credential|bearer",
 }
 #: Score of a pattern match alone, what a passed check sum and a context word add,
 #: and the score from which a span counts.
@@ -75,6 +84,11 @@ def _passes(kind: str, match: Column, near: Column) -> Column:
     return checked & enough if kind == "iban" else enough
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Start and end, in code points, of the confirmed matches of ``kind``.
 
@@ -86,7 +100,6 @@ def _spans(text: Column, kind: str) -> Column:
     pattern, spans = _PATTERNS[kind], "array<struct<start:bigint,end:bigint>>"
     pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
     none = F.array().cast(spans)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("found"), none.alias("waiting"), F.lit(False).alias("near"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
@@ -106,7 +119,17 @@ def _spans(text: Column, kind: str) -> Column:
         waiting = F.concat(F.when(close & ~after, state["waiting"]).otherwise(none), F.when(maybe, hit).otherwise(none))
         return F.struct(end.cast("bigint").alias("at"), found.alias("found"), waiting.alias("waiting"), near.alias("near"))
 
-    found = F.array_sort(F.aggregate(pairs, start, step, lambda state: state["found"]))
+    # Spans are gathered block by block: adding each to one long list would copy it every time.
+    blocks = _bound(pairs, lambda p: F.transform(F.sequence(F.lit(0), F.floor((F.size(p) - 1) / _BLOCK).cast("int")),
+                                                 lambda i: F.slice(p, i * _BLOCK + 1, _BLOCK)))
+
+    def block_step(state: Column, block: Column) -> Column:
+        fresh = F.struct(state["at"].alias("at"), none.alias("found"), state["waiting"].alias("waiting"), state["near"].alias("near"))
+        return _bound(F.aggregate(block, fresh, step), lambda s: F.struct(
+            s["at"].alias("at"), F.concat(state["found"], F.array(s["found"])).alias("found"), s["waiting"].alias("waiting"), s["near"].alias("near")))
+
+    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{spans}>").alias("found"), none.alias("waiting"), F.lit(False).alias("near"))
+    found = F.array_sort(F.flatten(F.aggregate(blocks, first, block_step, lambda state: state["found"])))
     worth = text.contains(_HINTS[kind]) if kind in _HINTS else text.rlike(pattern)
     return F.when(worth, found).otherwise(none)
 
@@ -128,8 +151,9 @@ def masked(df: DataFrame, text_col: str = "text") -> DataFrame:
     """``df`` with every stretch of personal data replaced by its kind in angle
     brackets, such as ``<email>``; overlapping spans are replaced as one. Texts
     without any, and null texts, stay as they are."""
-    found = with_personal_data(df, text_col, "_found")
-    ordered = F.array_sort(F.transform("_found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    spans, = free_names(df, "found")
+    found = with_personal_data(df, text_col, spans)
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     state = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
     text = F.col(text_col)
 
@@ -140,7 +164,7 @@ def masked(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     whole = F.aggregate(ordered, state, step, lambda s: F.concat(
         F.array_join(s["parts"], ""), text.substr(s["at"].cast("int") + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("_found") > 0, whole).otherwise(text)).select(*df.columns)
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, whole).otherwise(text)).select(*df.columns)
 
 
 def span_list(spans: Column, kinds: tuple[str, ...] = KINDS) -> Column:

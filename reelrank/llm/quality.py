@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import UNSPACED, small_batches, stored
+from reelrank.llm.common import UNSPACED, free_names, small_batches, stored
 
 ORDER = 4
 # A model of up to so many n-grams is sent to every task: 160 MB there.
@@ -341,5 +341,6 @@ def judged(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_c
 
 def accepted(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", width: float = 3.0) -> DataFrame:
     """The rows of ``df`` whose texts ``judged`` keeps, unchanged."""
-    good = judged(df, id_col, text_col, lang_col, width).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return df.join(good, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key")), "left_semi")
+    same_id, same_text = free_names(df, "id", "key")
+    good = judged(df, id_col, text_col, lang_col, width).where("kept").select("doc_id", "text_key").toDF(same_id, same_text)
+    return df.join(good, F.col(id_col).eqNullSafe(F.col(same_id)) & (F.xxhash64(text_col) == F.col(same_text)), "left_semi")

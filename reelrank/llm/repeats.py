@@ -8,11 +8,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.llm.common import UNSPACED, small_batches
+from reelrank.llm.common import UNSPACED, free_names, small_batches, stored
 
 _SENTENCE_END = re.compile(r"[.!?…]+\s+|[。！？｡．]+[」』”’）]*\s*")
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
@@ -71,14 +71,14 @@ def _unit_rows(df: DataFrame, min_words: int) -> DataFrame:
 
 def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 6) -> DataFrame:
     """``rank``, ``row_key`` (the id and a hash of the text) and ``spans`` to
-    remove, for each document with a unit that a lower id or an earlier place in
-    the same text holds already."""
+    remove, for each document with a unit that a lower id (then a lower hash of the text),
+    or an earlier place in the same text, holds already."""
     narrow = df.select(F.col(id_col), F.xxhash64(text_col), F.col(text_col))
     found = _unit_rows(narrow, min_words)
-    shared = (found.groupBy("d1", "d2")
-              .agg(F.min("rank").alias("first"), F.max("rank").alias("last"), F.count("*").alias("n"), F.count("rank").alias("ranked"))
-              .where("first < last or (ranked > 0 and ranked < n)").select("d1", "d2", "first"))
-    marked = found.join(shared, ["d1", "d2"], "left").where("again or (first is not null and not (rank <=> first))")
+    place = F.struct(F.col("rank").isNull().alias("no_rank"), "rank", "row_key")
+    shared = (found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where("first != last or not (first <=> last)").select("d1", "d2", "first"))
+    marked = found.join(shared, ["d1", "d2"], "left").where(F.col("again") | (F.col("first").isNotNull() & ~place.eqNullSafe(F.col("first"))))
     return marked.groupBy("rank", "row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -89,29 +89,50 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Of equal units of at least ``min_words`` words in the whole table, the one
     with the lowest id stays (within a text, the first); all others go. ``kept_col``
     is added: start and end, in the original text's code points, of what stays.
-    Every row stays, even with an empty text. Rows that share an id rank alike, so
-    none of them loses what only they hold; rows without an id rank last. A null
-    text stays null.
+    Every row stays, even with an empty text. Rows without an id rank last, and rows
+    that share an id by a hash of their texts; of rows equal in both, all but one lose
+    every unit. A null text stays null.
     """
-    spans = repeated_spans(df, id_col, text_col, min_words).toDF("_rank", "_row_key", "_spans")
-    joined = df.join(spans, F.col(id_col).eqNullSafe(F.col("_rank")) & (F.xxhash64(text_col) == F.col("_row_key")), "left")
+    names = same_id, same_text, place = free_names(df, "id", "key", "copy")
+    same = F.col(id_col).eqNullSafe(F.col(same_id)) & (F.xxhash64(text_col) == F.col(same_text))
+    copies = stored(df.groupBy(F.col(id_col).alias(same_id), F.xxhash64(text_col).alias(same_text)).agg(F.count("*").alias(place)).where(F.col(place) > 1), "copies")
+    if copies.isEmpty():
+        return _cut(df, repeated_spans(df, id_col, text_col, min_words), id_col, text_col, min_words, kept_col)
+    order = Window.partitionBy(same_id, same_text).orderBy(F.xxhash64(*df.columns))
+    copied = df.join(copies.drop(place), same).withColumn(place, F.row_number().over(order))
+    first = df.join(copies, same, "left_anti").unionByName(copied.where(F.col(place) == 1).drop(*names))
+    later = copied.where(F.col(place) > 1).drop(*names)
+    return _cut(first, repeated_spans(first, id_col, text_col, min_words), id_col, text_col, min_words, kept_col).unionByName(
+        _cut(later, None, id_col, text_col, min_words, kept_col))
+
+
+def _cut(df: DataFrame, spans: DataFrame | None, id_col: str, text_col: str, min_words: int, kept_col: str) -> DataFrame:
+    """``df`` without ``spans`` (what ``repeated_spans`` gives), or without any unit."""
+    every = spans is None
+    if every:
+        joined = df
+    else:
+        same_id, same_text, cuts = free_names(df, "id", "key", "spans")
+        same = F.col(id_col).eqNullSafe(F.col(same_id)) & (F.xxhash64(text_col) == F.col(same_text))
+        joined = df.join(spans.toDF(same_id, same_text, cuts), same, "left").select(*(df[c] for c in df.columns), cuts)
     fields = [*df.schema.fields, T.StructField(kept_col, _SPANS)]
-    place = df.columns.index(text_col)
+    place, width = df.columns.index(text_col), len(df.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in small_batches(batches):
             texts, kept = [], []
-            for text, cut in zip(batch.column(place), batch.column(batch.num_columns - 1), strict=True):
+            for i, text in enumerate(batch.column(place)):
                 text = text.as_py()
-                stays = _rest(len(text or ""), [(c["start"], c["end"]) for c in cut.as_py() or ()])
+                cuts = units(text or "", min_words) if every else (c.values() for c in batch.column(width)[i].as_py() or ())
+                stays = _rest(len(text or ""), [tuple(c)[:2] for c in cuts])
                 texts.append(text if text is None else "".join([text[s:e] for s, e in stays]))
                 kept.append([{"start": s, "end": e} for s, e in stays])
-            columns = list(batch.columns[:-1])
+            columns = list(batch.columns[:width])
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, kind)], [f.name for f in fields])
 
-    return joined.select(*(df[c] for c in df.columns), "_spans").mapInArrow(run, T.StructType(fields))
+    return joined.mapInArrow(run, T.StructType(fields))
 
 
 def _rest(length: int, cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import small_batches, stored
+from reelrank.llm.common import free_names, small_batches, stored
 from reelrank.llm.components import connected_components
 
 _SEED = 42
@@ -92,11 +92,12 @@ def one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     prints = stored(with_simhash(keyed, "row", text_col, shingle_words).withColumnRenamed("doc_id", "row"), "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min("row").alias("first"))
     firsts = _with_component(classes, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
-    times = prints.groupBy("row.id", "row.key").agg(F.count("*").alias("_times")).toDF("_id", "_key", "_times")
-    chosen = stored(times.join(firsts, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("key")), "left_semi"), "firsts")
-    kept = df.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key")))
+    same_id, same_text, times = names = free_names(df, "id", "key", "times")
+    rows = prints.groupBy("row.id", "row.key").agg(F.count("*")).toDF(*names)
+    chosen = stored(rows.join(firsts, F.col(same_id).eqNullSafe(F.col("id")) & (F.col(same_text) == F.col("key")), "left_semi"), "firsts")
+    kept = df.join(chosen, F.col(id_col).eqNullSafe(F.col(same_id)) & (F.xxhash64(text_col) == F.col(same_text)))
     # Only rows that repeat are brought together.
-    return (kept.where("_times = 1").unionByName(kept.where("_times > 1").dropDuplicates(["_id", "_key"])).select(*df.columns))
+    return (kept.where(F.col(times) == 1).unionByName(kept.where(F.col(times) > 1).dropDuplicates([same_id, same_text])).select(*df.columns))
 
 
 def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
