@@ -85,6 +85,12 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
+def arrow_uri(folder: str) -> str:
+    """``folder`` as Arrow names it: Hadoop has schemes of its own for S3."""
+    scheme, mark, rest = folder.partition("://")
+    return {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + mark + rest
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``; null html: empty) as WARC
     files below ``folder``, one for each task, and return their paths.
@@ -98,12 +104,13 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
     keyed = known.select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"), F.octet_length("html").alias("bytes"))
     large = keyed.where(F.col("bytes") >= least_bytes)
     owners = large.groupBy("digest").agg(F.max("page_id").alias("owner"), F.min("page_id").alias("other")).where("owner > other")
-    revisits = large.join(owners, "digest").where("page_id < owner").select("page_id", "digest", "owner").distinct()
+    # Repeated pages go before the join, so that nothing keeps Spark from splitting the pages of a very common payload.
+    revisits = large.select("page_id", "digest").distinct().join(owners.select("digest", "owner"), "digest").where("page_id < owner")
     told = (known.withColumn("digest", F.sha1(F.col("html").cast("binary")))
             .join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "owner"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = fs.FileSystem.from_uri(folder)
+        target, root = fs.FileSystem.from_uri(arrow_uri(folder))
         target.create_dir(root, recursive=True)
         path, count = f"{root}/pages-{uuid.uuid4().hex}.warc.gz", 0
         with target.open_output_stream(path, compression=None) as out:
@@ -122,7 +129,7 @@ def read_archives(paths: DataFrame, folder: str) -> DataFrame:
     SHA-1), ``record_type``, ``refers_to``, and ``payload`` (null for revisits)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, _ = fs.FileSystem.from_uri(folder)
+        source, _ = fs.FileSystem.from_uri(arrow_uri(folder))
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 rows: list[dict] = []

@@ -323,6 +323,19 @@ def test_archives_round_trip_and_damage_is_noticed(spark, tmp_path):
         list(warc.read_records(file))
 
 
+def test_a_payload_that_half_of_all_pages_share(spark, tmp_path):
+    common = "x" * 2000
+    rows = [(i, f"https://a.example/{i}", common if i % 2 else f"{i}" * 600) for i in range(60)] + [(1, "https://a.example/1", common)]
+    folder = tmp_path.as_uri()
+    paths = warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder)
+    got = [(r.page_id, r.refers_to) for r in warc.read_archives(paths, folder).collect()]
+    assert sorted(got, key=str) == sorted([(i, 59 if i % 2 and i != 59 else None) for i in [*range(60), 1]], key=str)
+
+
+def test_folders_on_s3_get_the_name_that_arrow_knows():
+    assert [warc.arrow_uri(f) for f in ("s3a://bucket/a", "hdfs://host/a", "/mnt/a")] == ["s3://bucket/a", "hdfs://host/a", "/mnt/a"]
+
+
 def test_packing_places_every_token_once(spark, docs):
     many = docs.select("doc_id", "text").where("doc_id is not null").dropDuplicates(["doc_id"])
     rows = packing.packed(many, tokenizer_file("byte_bpe_50k.json"), 1, length=256).collect()
