@@ -22,11 +22,12 @@ JOBS = {
         (catalog, ["load_movies_with_links", "align_items_links", "latest_title_meta", "build_catalog",
                    "catalog_coverage", "home_shelf", "item_cards", "overlay_user_ratings",
                    "search_titles_normalized", "search_titles_literal", "browse_catalog", "export_catalog_csv", "shared_imdb_links",
-                   "rate_movies_page"]),
+                   "rate_movies_page", "catalog_changes"]),
         (harvest, ["genre_quota", "harvest_frontier", "title_urls", "crawl_status_by_title",
                    "extract_title_fields", "extract_summaries", "harvest_metadata", "refresh_catalog"]),
         (raw_files, ["import_raw_files"]),
-        (analysis, ["similar_movies", "site_score_at_rating", "movie_rating_trend"]),
+        (analysis, ["similar_movies", "site_score_at_rating", "movie_rating_trend", "count_raters_by_period",
+                    "rating_totals_report", "tags_together", "published_list_uptake"]),
         (feedback, ["parse_rating_events", "classify_rating_changes", "upsert_app_ratings",
                     "apply_rating_updates", "stale_users", "onboarding_status", "elicit_ratings",
                     "register_users", "colliding_user_ids", "append_onboarding_ratings", "find_account"]),

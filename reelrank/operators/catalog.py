@@ -80,6 +80,18 @@ def build_catalog(movies: DataFrame, links: DataFrame, meta: DataFrame) -> DataF
     return conform_catalog(joined)
 
 
+def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Movies that differ between two catalogs: added, removed or changed, and the
+    names of the columns that changed. Null equals null, and texts compare exactly."""
+    before, after = (df.select("movie_id", F.struct(*[c for c in CATALOG_COLUMNS if c != "movie_id"]).alias(name))
+                     for df, name in ((old, "before"), (new, "after")))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c))
+                                          for c in sorted(CATALOG_COLUMNS) if c != "movie_id"]))
+    kind = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(F.size("changed_columns") > 0, "changed")
+    return (before.join(after, "movie_id", "full").withColumn("changed_columns", differing).withColumn("change", kind).where("change IS NOT NULL")
+            .select("movie_id", "change", F.when(F.col("change") == "changed", F.col("changed_columns")).alias("changed_columns")))
+
+
 def align_items_links(movies: DataFrame, links: DataFrame) -> DataFrame:
     """Movies and links side by side, keeping ids found on either side."""
     return movies.select("movie_id", "title", "genres").join(

@@ -23,6 +23,7 @@ SEARCH_TEXT = "The"
 BROWSE_GENRE = "drama"
 BROWSE_TEXT = "a"
 BROWSE_PAGE = 2
+CHANGES_SINCE = "2026-06-01 00:00:00"
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +110,13 @@ def rate_movies_page(spark: SparkSession, data_dir: str, user_id: int | None = N
     return C.rate_movies_page(C.browse_catalog(entries, genre, text, page), app, first if user_id is None else user_id)
 
 
+def catalog_changes(spark: SparkSession, data_dir: str, as_of: str = CHANGES_SINCE) -> DataFrame:
+    """What the harvests after ``as_of`` (UTC) changed in the catalog."""
+    movies, links, meta = (read_table(spark, data_dir, name) for name in ("movies", "links", "title_meta"))
+    old = C.build_catalog(movies, links, meta.where(F.col("harvested_at") <= F.lit(as_of).cast("timestamp")))
+    return C.catalog_changes(old, C.build_catalog(movies, links, meta))
+
+
 def export_catalog_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the catalog as CSV and read the export back with its schema."""
     path = out_dir or dataset_path(spark, data_dir, "export", "catalog_csv")
@@ -231,3 +239,14 @@ SELECT CAST(row_number() OVER (ORDER BY c.movie_id) AS INTEGER) AS ordinal, c.mo
        CAST(own.rating AS FLOAT) AS my_rating, CAST(greatest(5 - (SELECT count(*) FROM own), 0) AS INTEGER) AS missing
 FROM c LEFT JOIN own ON own.movie_id = c.movie_id ORDER BY c.movie_id LIMIT 8
 """
+
+_OLD_CATALOG_SQL = CATALOG_SQL.replace("FROM title_meta", f"FROM title_meta WHERE harvested_at <= TIMESTAMP '{CHANGES_SINCE}'")
+_CHANGED_SQL = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in sorted(C.CATALOG_COLUMNS) if c != "movie_id")
+
+CATALOG_CHANGES_SQL = f"""
+SELECT movie_id, change, CASE WHEN change = 'changed' THEN columns END AS changed_columns FROM (
+  SELECT coalesce(o.movie_id, n.movie_id) AS movie_id, list_filter([{_CHANGED_SQL}], lambda c: c IS NOT NULL) AS columns,
+         CASE WHEN o.movie_id IS NULL THEN 'added' WHEN n.movie_id IS NULL THEN 'removed' ELSE 'changed' END AS change
+  FROM ({_OLD_CATALOG_SQL}) o FULL JOIN ({CATALOG_SQL}) n ON n.movie_id = o.movie_id
+) WHERE len(columns) > 0
+"""

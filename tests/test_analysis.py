@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
-from reelrank.operators.history import site_score_at_rating
+from reelrank.operators.history import list_uptake, rating_totals, site_score_at_rating
 from reelrank.operators.ratings import clean_ratings
 from reelrank.operators.similarity import similar_movies
+from reelrank.operators.tags import tags_together
 from reelrank.plans import analysis
+from reelrank.sources.tables import read_table
 from tests.conftest import assert_matches_sql
 
-JOBS = ["similar_movies", "site_score_at_rating", "movie_rating_trend"]
+JOBS = ["similar_movies", "site_score_at_rating", "movie_rating_trend", "rating_totals_report", "published_list_uptake"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -66,3 +70,59 @@ def test_rating_text_is_matched_few_times(spark):
     cleaned = clean_ratings(raw)
     assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 3
     assert sorted(r.rating for r in cleaned.collect()) == pytest.approx([-1e38, 3.5, 4.0])
+
+
+def test_periods_are_answered_from_summaries_of_new_files_only(spark, sf001, tmp_path):
+    log = read_table(spark, sf001, "rating_log").repartition(2).persist()
+    folder, out = str(tmp_path / "log"), str(tmp_path / "out")
+    for part in (0, 1):
+        log.where(f"coalesce(user_id, 0) % 2 = {part}").coalesce(1).write.mode("append").parquet(folder)
+        found = {(r.period_start, r.period_end): r for r in analysis.count_raters_by_period(spark, sf001, out, folder).collect()}
+        # What has been summarised is never read again, so it may go (these files are the test's own).
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                os.truncate(os.path.join(folder, name), 0)
+    log.createOrReplaceTempView("whole_log")
+    exact = spark.sql("""
+        SELECT trunc(day, 'year') AS start, count(*) AS n, count(DISTINCT user_id) AS users FROM (
+          SELECT user_id, to_date(timestamp_seconds(ts)) AS day FROM whole_log WHERE ts IS NOT NULL AND user_id BETWEEN 1 AND 2147483647
+          AND movie_id BETWEEN 1 AND 2147483647 AND abs(try_cast(trim(rating) AS double)) < 1e38) GROUP BY 1""").collect()
+    years = {start: r for (start, end), r in found.items() if (end - start).days > 300}
+    assert len(years) == len(exact)
+    for row in exact:
+        assert years[row.start].n_ratings == row.n
+        assert years[row.start].approx_users == pytest.approx(row.users, rel=0.05)
+
+
+def test_tag_sets_equal_counting_by_hand(spark):
+    """Made-up tags: case, blanks and repeats don't matter, and a share met exactly is enough."""
+    rng = random.Random(4)
+    tags = {movie: {t for t in ("dark", "slow", "Été", "war", "épée") if rng.random() < 0.5} for movie in range(40)}
+    rows = [(1, movie, rng.choice([t, f" {t.upper()}\t", f"{t}\u00a0"])) for movie, held in tags.items() for t in held for _ in range(2)]
+    tagged = [{t.lower() for t in held} for held in tags.values() if held]
+    for share in (0.25, 4 / len(tagged)):
+        expected = {}
+        for size in range(2, 6):
+            for some in combinations(sorted({t for held in tagged for t in held}, key=str.encode), size):
+                n = sum(held.issuperset(some) for held in tagged)
+                if n >= share * len(tagged) - 1e-9:
+                    expected[some] = n
+        df = spark.createDataFrame([*rows, (2, 99, " ")], "user_id bigint, movie_id bigint, tag string")
+        assert {tuple(r.tags): r.n_movies for r in tags_together(df, share).collect()} == expected
+
+
+def test_totals_count_a_rating_once_and_tell_unknown_from_total(spark):
+    valid = spark.sql("SELECT 1 user_id, 1L movie_id, 4f rating, timestamp'2020-05-05' rated_at UNION ALL SELECT 2, 9L, 4f, null")
+    movies = spark.createDataFrame([(1, "Drama|War")], "movie_id bigint, genres string")
+    rows = {tuple(r)[:6]: r.n_ratings for r in rating_totals(valid, movies).collect()}
+    assert rows[None, None, None, True, True, True] == 2
+    assert rows["Drama", None, None, False, True, True] == rows["War", 2020, 4.0, False, False, False] == 1
+    assert rows[None, None, None, False, False, True] == rows[None, None, None, True, False, True] == 1
+
+
+def test_uptake_counts_only_later_events(spark):
+    entries = "array(named_struct('movie_id', 5L, 'score', 4.5f), named_struct('movie_id', 5L, 'score', 1f), named_struct('movie_id', 6L, 'score', 3f))"
+    published = spark.sql(f"SELECT 1L user_id, 10L seen_seq, {entries} recommendations")
+    events = spark.createDataFrame([(9, 1, 6, 2.0, "insert"), (11, 1, 5, 3.0, "insert"), (12, 1, 5, 5.0, "same"), (13, 1, 5, 1.0, "miss")],
+                                   "seq bigint, user_id bigint, movie_id bigint, rating float, kind string")
+    assert sorted(map(tuple, list_uptake(published, events).collect())) == [(1, 1, 1, 5.0, 4.5), (3, 1, 0, None, None)]
