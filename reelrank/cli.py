@@ -35,10 +35,10 @@ JOBS = {
                    "stream_rating_sessions", "stream_reminders"]),
         (experiment, ["run_experiment", "tune_als_grid", "predict_holdout", "mean_baseline_rmse",
                       "recommend_all_users", "unseen_recommendations", "save_and_reload_model", "evaluate_recommendations",
-                      "compare_models"]),
+                      "compare_models", "backtest_by_year"]),
         (serving, ["train_serving_model", "refresh_recommendations", "onboard_users", "user_report",
                    "user_history", "onboarding_candidates", "serve_saved_model", "recommend_from_catalog",
-                   "refresh_stale_only", "published_recommendations"]),
+                   "refresh_stale_only", "published_recommendations", "serve_new_users"]),
     ]
     for name in names
 }

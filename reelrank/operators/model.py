@@ -7,6 +7,7 @@ MLlib needs 32-bit ids, which the cleaning step guarantees.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,10 +110,16 @@ def top_movies(model: ALSModel, users: DataFrame, k: int, candidates: DataFrame
     """
     known = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
     wanted = known.join(users.select(F.col("user_id").cast("bigint").alias("user_id")).distinct(), "user_id", "left_semi")
+    return top_by_factors(model, wanted, 1 + model.userFactors.count() // USERS_AT_ONCE, k, candidates, excluded)
+
+
+def top_by_factors(model: ALSModel, wanted: DataFrame, user_blocks: int, k: int, candidates: DataFrame | None = None,
+                   excluded: DataFrame | None = None) -> DataFrame:
+    """``top_movies`` for users with features of their own (user_id, features), which
+    are dealt over ``user_blocks`` blocks."""
     movies = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
     if candidates is not None:
         movies = movies.join(candidates.select("movie_id").distinct(), "movie_id", "left_semi")
-    user_blocks = 1 + model.userFactors.count() // USERS_AT_ONCE
     movie_blocks = 1 + model.itemFactors.count() // MOVIES_AT_ONCE
     pair = ["user_block", "movie_block"]
     tasks = _packed(wanted.withColumnRenamed("user_id", "id"), user_blocks, "user_block", movie_blocks, "movie_block")
@@ -131,6 +138,39 @@ def top_movies(model: ALSModel, users: DataFrame, k: int, candidates: DataFrame
             .select("user_id", "rank", "movie_id", "score"))
 
 
+def new_user_features(model: ALSModel, ratings: DataFrame, reg_param: float) -> DataFrame:
+    """Features for users whom the model need not know, from their own ratings: user_id,
+    features and n_ratings.
+
+    They are the non-negative features that the model's training would give each user
+    with all movies held fixed. Ratings of unknown movies don't count, and users
+    without others get no row.
+    """
+    items = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
+    rated = ratings.select("user_id", "movie_id", "rating").distinct().join(items, "movie_id")
+    packed = rated.groupBy("user_id").agg(F.collect_list(F.struct("rating", "features")).alias("rows"))
+    rank = model.rank
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            square, target = np.zeros((len(batch), rank, rank)), np.zeros((len(batch), rank))
+            for i, (values, features) in enumerate(zip(batch["ratings"], batch["features"], strict=True)):
+                matrix = np.asarray(features, np.float64).reshape(-1, rank)
+                square[i] = matrix.T @ matrix + reg_param * len(matrix) * np.eye(rank)
+                target[i] = matrix.T @ np.asarray(values, np.float64)
+            found, change = np.zeros_like(target), np.inf
+            while change > 1e-12:  # one feature at a time; each step lowers the error
+                before = found.copy()
+                for j in range(rank):
+                    rest = target[:, j] - (square[:, j] * found).sum(axis=1) + square[:, j, j] * found[:, j]
+                    found[:, j] = np.maximum(rest / square[:, j, j], 0)
+                change = np.abs(found - before).max(initial=0)
+            yield pd.DataFrame({"user_id": batch["user_id"], "features": list(found), "n_ratings": [len(v) for v in batch["ratings"]]})
+
+    return packed.select(F.col("user_id").cast("bigint").alias("user_id"), F.col("rows.rating").alias("ratings"), F.flatten("rows.features").alias("features")) \
+        .mapInPandas(solve, "user_id bigint, features array<double>, n_ratings bigint")
+
+
 def _packed(factors: DataFrame, blocks: int, name: str, others: int, other: str) -> DataFrame:
     """Blocks of ``factors`` (id, features) as one row each, once for every block that they meet."""
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(name)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from reelrank.operators import model as M
 from reelrank.operators import ratings as R
 from reelrank.operators.ordinal import with_ordinal
 from reelrank.plans.catalog import catalog
-from reelrank.session import dataset_path
+from reelrank.session import dataset_path, ensure_checkpoint_dir
 from reelrank.sources.tables import read_table
 from reelrank.sources.writers import latest_version_path, publish_version
 
@@ -41,18 +42,38 @@ def train_serving_model(spark: SparkSession, data_dir: str, model_path: str | No
     return M.factor_table(M.load_model(path))
 
 
+def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> ALSModel:
+    """The saved serving model; it is trained and saved first if there is none."""
+    path = model_path or dataset_path(spark, data_dir, "models", "serving")
+    if latest_version_path(spark, path) is None:
+        M.save_model(M.train_als(serving_data(spark, data_dir), M.SERVING), path)
+    return M.load_model(path)
+
+
+def serve_new_users(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Top 8 for users who just answered the onboarding questions, without training.
+
+    Each gets features from the own ratings alone; the saved model stays as it is.
+    """
+    model = saved_model(spark, data_dir, model_path)
+    first = R.app_triples(FB.elicit_ratings(read_table(spark, data_dir, "onboarding_answers")))
+    ratings = serving_data(spark, data_dir).join(first.select("user_id"), "user_id", "left_semi").unionByName(first)
+    ensure_checkpoint_dir(spark)
+    users = M.new_user_features(model, ratings, M.SERVING.reg_param).checkpoint()
+    ranked = M.top_by_factors(model, users.select("user_id", "features"), 1 + users.count() // M.USERS_AT_ONCE, SERVED_K)
+    movies = read_table(spark, data_dir, "movies").select("movie_id", "title")
+    return ranked.join(movies, "movie_id").join(users, "user_id").select("user_id", "rank", "movie_id", "title", "score", "n_ratings")
+
+
 def serve_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each app user's top 8 from the saved serving model, with titles and genres.
 
     The model is trained and saved only when none is there, so later runs answer
     from the same factors, whatever ratings have arrived since.
     """
-    path = model_path or dataset_path(spark, data_dir, "models", "serving")
-    if latest_version_path(spark, path) is None:
-        M.save_model(M.train_als(serving_data(spark, data_dir), M.SERVING), path)
     users = FB.registered_ids(read_table(spark, data_dir, "app_users"))
     movies = read_table(spark, data_dir, "movies").select("movie_id", "title", "genres")
-    return M.top_movies(M.load_model(path), users, SERVED_K).join(movies, "movie_id").select(
+    return M.top_movies(saved_model(spark, data_dir, model_path), users, SERVED_K).join(movies, "movie_id").select(
         "user_id", "rank", "movie_id", "title", "genres", "score")
 
 
