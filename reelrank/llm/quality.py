@@ -7,23 +7,23 @@ look runs up in arrays sorted by hash. A model too large to send to every task i
 joined with the texts' runs instead.
 
 Runs of bytes tell how words are spelled, not which words stand together. A second
-model holds every pair of neighbouring words, and a text has to be likely by both.
+model, ``word_model``, holds every pair of neighbouring words, and a text has to be
+likely by both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import UNSPACED, free_names, small_batches, stored
+from reelrank.llm.common import free_names, small_batches, stored
+from reelrank.llm.word_model import discounts, word_scores
 
 ORDER = 4
 # A model of up to so many n-grams is sent to every task: 160 MB there.
@@ -37,7 +37,6 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOL_CHARS = b"#*$%&|<>"
 _SYMBOLS_EACH = [bytes([b]) for b in _SYMBOL_CHARS]
 _ALIKE = bytes.maketrans(_SYMBOL_CHARS, b"#" * len(_SYMBOL_CHARS))
-_NO_MARKS = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 
 
 def ngrams(text: str | None) -> Iterator[np.ndarray]:
@@ -111,7 +110,7 @@ def smoothed(counts: DataFrame) -> DataFrame:
     times = {(r["level"], r["n"]): r["times"] for r in rare.collect()}  # at most 4 rows for each order
     shorter = None
     for i, level in enumerate(levels):
-        twice, more = _discounts([max(1, times.get((i, n), 0)) for n in (1, 2, 3, 4)])
+        twice, more = discounts([times.get((i, n), 0) for n in (1, 2, 3, 4)])
         off = F.when(F.col("n") == 1, 1.0).when(F.col("n") == 2, twice).otherwise(more)
         context = Window.partitionBy(F.shiftright("ngram", 8))
         total = F.sum("n").over(context)
@@ -124,78 +123,11 @@ def smoothed(counts: DataFrame) -> DataFrame:
     return shorter.select("ngram", F.log("p").cast("float").alias("log_p"))
 
 
-def _neighbours(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the first and the second word of every pair in ``text``, in order.
-    Both ends of the text count as a word with the hash 0."""
-    text = (text or "").lower()
-    if not text.isascii():
-        text = UNSPACED.sub(r" \1 ", text)
-    words = text.encode("utf-8", "replace").translate(_NO_MARKS).split()
-    hashes = np.zeros(len(words) + 2, np.uint64)
-    hashes[1:-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return hashes[:-1], hashes[1:]
-
-
-def word_pairs(text: str | None) -> Iterator[np.ndarray]:
-    """Every pair of neighbouring words in ``text``, as a number made of their hashes."""
-    before, word = _neighbours(text)
-    yield ((before << np.uint64(1) | before >> np.uint64(63)) ^ word).view(np.int64)
-
-
-def count_pairs(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """``before`` and ``word``, the hashes of two neighbouring words, and ``n``, the
-    number of texts that hold them. Tasks add up their own rows first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 100):
-            found = []
-            for text in batch.column(0):
-                plain = text.as_py()
-                first = np.unique(next(word_pairs(plain)), return_index=True)[1]
-                found.append([side[first].view(np.int64) for side in _neighbours(plain)])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["before", "word"])
-
-    return df.select(text_col).mapInArrow(run, "before bigint, word bigint").groupBy("before", "word").agg(F.count("*").alias("n"))
-
-
-def smoothed_pairs(counts: DataFrame) -> DataFrame:
-    """``ngram``, as ``word_pairs`` gives it, and ``log_p``, the log probability of the
-    second word after the first, for the pairs in ``counts`` (a stored table).
-
-    Smoothed as in ``smoothed``: what pairs give up goes to words by how many
-    different words they follow, and what words give up to all words alike.
-    """
-    words = stored(counts.groupBy("word").agg(F.count("*").alias("follows")), "words")
-    levels = [counts.select("n"), words.select(F.col("follows").alias("n"))]
-    tallies = [{r["n"]: r["times"] for r in level.groupBy(F.least("n", F.lit(5)).alias("n")).agg(F.count("*").alias("times")).collect()}
-               for level in levels]  # at most 5 rows each
-    (twice, more), (word_twice, word_more) = (_discounts([max(1, t.get(n, 0)) for n in (1, 2, 3, 4)]) for t in tallies)
-    n_pairs, n_words = (max(1, sum(t.values())) for t in tallies)
-    given_up = sum(times * {1: 1.0, 2: word_twice}.get(n, word_more) for n, times in tallies[1].items())
-    off = F.when(F.col("n") == 1, 1.0).when(F.col("n") == 2, twice).otherwise(more)
-    word_off = F.when(F.col("follows") == 1, 1.0).when(F.col("follows") == 2, word_twice).otherwise(word_more)
-    likely = words.select("word", ((F.col("follows") - word_off + given_up / n_words) / n_pairs).alias("p"))
-    # Stored, so that joins with them can split the pairs of very common words.
-    contexts = stored(counts.groupBy("before").agg(F.sum("n").alias("total"), F.sum(off).alias("left")), "contexts")
-    p = (F.col("n") - off + F.col("left") * F.col("p")) / F.col("total")
-    turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))
-    return (counts.join(contexts, "before").join(likely, "word")
-            .select(turned.bitwiseXOR(F.col("word")).alias("ngram"), F.log(p).cast("float").alias("log_p")))
-
-
 def _last(order: int) -> Column:
     """The last ``order`` bytes of an n-gram."""
     return F.col("ngram").bitwiseAND(F.lit(256**order - 1).cast("bigint"))
 
 
-def _discounts(times: list[int]) -> tuple[float, float]:
-    """What n-grams met twice, and more often, give up, by how many n-grams are met
-    once to four times."""
-    n1, n2, n3, n4 = times
-    y = n1 / (n1 + 2 * n2)
-    return min(max(2 - 3 * y * n3 / n2, 0.1), 1.9), min(max(3 - 4 * y * n4 / n3, 0.1), 2.9)
-
-
 @dataclass
 class NgramTable:
     """A smoothed model in arrays sorted by the n-grams' hashes. ``first`` is where
@@ -216,11 +148,11 @@ class NgramTable:
         least = log_p.min() if len(log_p) else np.float32(0)
         return cls(np.append(hashes, np.uint64((1 << 64) - 1)), np.append(log_p[order], least), first, bits)
 
-    def score(self, text: str | None, cut: Callable[[str | None], Iterator[np.ndarray]] = ngrams) -> float:
-        """Mean log probability of the n-grams that ``cut`` finds in ``text``. One
-        that the model lacks counts like its least likely one."""
+    def score(self, text: str | None) -> float:
+        """Mean log probability of the n-grams in ``text``. One that the model lacks
+        counts like its least likely one."""
         total, count = 0.0, 0
-        for codes in cut(text):
+        for codes in ngrams(text):
             hashes = codes.view(np.uint64) * _SPREAD
             place = self.first[(hashes >> np.uint64(64 - self.bits)).view(np.int64)]
             todo = np.flatnonzero(self.hashes[place] < hashes)
@@ -233,7 +165,7 @@ class NgramTable:
         return total / count
 
 
-def scores_by_join(df: DataFrame, model: DataFrame, cut: Callable[[str | None], Iterator[np.ndarray]] = ngrams) -> DataFrame:
+def scores_by_join(df: DataFrame, model: DataFrame) -> DataFrame:
     """``score`` of each text, as ``NgramTable.score`` gives it, for a model of any
     size. ``df`` has an id, a hash of the text, and the text; all texts must be
     among those that the model counts."""
@@ -242,7 +174,7 @@ def scores_by_join(df: DataFrame, model: DataFrame, cut: Callable[[str | None],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             for i, text in enumerate(batch.column(2)):
-                for keys, counts in _tallied(cut(text.as_py())):
+                for keys, counts in _tallied(ngrams(text.as_py())):
                     row = pa.array(np.full(len(keys), i))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(row), batch.column(1).take(row), pa.array(keys), pa.array(counts)], names)
@@ -291,36 +223,30 @@ def judged(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_c
     have only an upper limit: low ones are those of texts with copies. A null language is one
     of its own; an empty table gives an empty result. ``text_key`` is a hash of the
     text, which tells apart rows that share an id. A model of more than
-    ``most_sent`` n-grams is joined instead of sent to every task; results are the same.
+    ``most_sent`` runs of bytes is joined instead of sent to every task; results are the same.
     """
-    models = [("log_perplexity", ngrams, stored(smoothed(stored(count_ngrams(df, text_col), "ngrams")), "model")),
-              ("log_word_perplexity", word_pairs, stored(smoothed_pairs(stored(count_pairs(df, text_col), "pairs")), "word_model"))]
+    model = stored(smoothed(stored(count_ngrams(df, text_col), "ngrams")), "model")
     texts = df.select(F.col(id_col), F.col(lang_col), F.xxhash64(text_col), F.col(text_col))
-    tables = []
-    for _, cut, model in models:
-        table = None
-        if model.count() <= most_sent:
-            rows = model.toArrow()
-            table = df.sparkSession.sparkContext.broadcast(NgramTable.of(rows["ngram"].to_numpy(), rows["log_p"].to_numpy()))
-        tables.append((table, cut))
+    table = None
+    if model.count() <= most_sent:
+        rows = model.toArrow()
+        table = df.sparkSession.sparkContext.broadcast(NgramTable.of(rows["ngram"].to_numpy(), rows["log_p"].to_numpy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             column = batch.column(3)
             measures = np.array([text_measures(t.as_py()) for t in column], np.int64).reshape(-1, 5)
-            scores = [[table and -table.value.score(t.as_py(), cut) for t in column] for table, cut in tables]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], *map(pa.array, measures.T), *(pa.array(s, pa.float64()) for s in scores)], names)
+            scores = [table and -table.value.score(t.as_py()) for t in column]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, measures.T), pa.array(scores, pa.float64())], names)
 
-    names = ["doc_id", "lang", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-             *(name for name, _, _ in models)]
-    kinds = [df.schema[id_col].dataType.simpleString(), df.schema[lang_col].dataType.simpleString(), *["bigint"] * 6, "double", "double"]
+    names = ["doc_id", "lang", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
+    kinds = [df.schema[id_col].dataType.simpleString(), df.schema[lang_col].dataType.simpleString(), *["bigint"] * 6, "double"]
     rows = texts.mapInArrow(run, ", ".join(f"{n} {k}" for n, k in zip(names, kinds, strict=True)))
-    for (name, cut, model), (table, _) in zip(models, tables, strict=True):
-        if table is None:
-            scores = scores_by_join(texts.select(texts.columns[0], *texts.columns[2:]), model, cut)
-            same = F.col("doc_id").eqNullSafe(F.col("score_id")) & (F.col("text_key") == F.col("score_key"))
-            rows = rows.join(scores, same).withColumn(name, -F.col("score")).select(*names)
+    same = F.col("doc_id").eqNullSafe(F.col("score_id")) & (F.col("text_key") == F.col("score_key"))
+    if table is None:
+        scores = scores_by_join(texts.select(texts.columns[0], *texts.columns[2:]), model)
+        rows = rows.join(scores, same).withColumn("log_perplexity", -F.col("score")).select(*names)
+    rows = rows.join(word_scores(df, id_col, text_col), same).select(*names, (-F.col("score")).alias("log_word_perplexity"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = stored(rows.withColumn("base_failed", failed), "quality")
     quartiles = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 10000) for m in ("log_perplexity", "log_word_perplexity")]

@@ -269,18 +269,6 @@ def test_copies_do_not_shut_out_other_texts(spark):
     assert len(kept & set(range(1, 40))) >= 37
 
 
-def test_word_pair_model_holds_every_pair(spark):
-    texts = ["the cat sat on the mat", "the cat ate the hat", "The dog, the cat", "", None, "\u732b\u304c\u597d\u304d"]
-    made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    counts = quality.count_pairs(made).persist()
-    model = {r.ngram: r.log_p for r in quality.smoothed_pairs(counts).collect()}
-    pairs = [set(next(quality.word_pairs(t)).tolist()) for t in texts]
-    assert model.keys() == set().union(*pairs) and len(pairs[5]) == 5 and max(model.values()) <= 0
-    assert sum(r.n for r in counts.collect()) == sum(map(len, pairs))
-    the_cat, the_mat = (next(quality.word_pairs(t)).tolist()[1] for t in ("the cat", "the mat"))
-    assert model[the_cat] > model[the_mat]
-
-
 def test_length_table_answers_every_limit(spark, docs):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     sizes = [len(bpe.encoding(ranks).encode_ordinary(r.text or "")) for r in docs.collect()]
