@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import free_names, small_batches, stored
-from reelrank.llm.word_model import discounts, word_scores
+from reelrank.llm.word_model import discounts, distinct, word_scores
 
 ORDER = 4
 # A model of up to so many n-grams is sent to every task: 160 MB there.
@@ -87,7 +87,7 @@ def count_ngrams(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (text.as_py() for batch in small_batches(batches) for text in batch.column(0))
-        for keys, counts in _tallied(np.unique(codes) for text in texts for codes in ngrams(text)):
+        for keys, counts in _tallied(distinct(codes) for text in texts for codes in ngrams(text)):
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["ngram", "n"])
 
     return df.select(text_col).mapInArrow(run, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))

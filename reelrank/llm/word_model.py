@@ -1,11 +1,11 @@
 """How likely texts are by which words stand together, for corpora of any size.
 
-A modified Kneser-Ney model of word pairs has about as many entries as a tenth of
-all words read, too many to send to every task and costly to join row by row. So
-texts are kept in blocks of numbered words, and blocks ask for what they need: each
-sends its different pairs, as packed arrays sorted by hash, to the buckets that add
-them up, and gets the sums back in the order it asked. Words are asked for in the
-same way. A pair takes about four bytes on the way there and less than one back.
+A modified Kneser-Ney model of word pairs grows nearly as fast as the texts. It gets
+too large to send to every task, and costly to join row by row. So texts are kept in
+blocks of numbered words, and blocks ask for what they need: each sends its different
+pairs, as packed arrays sorted by hash, to the buckets that add them up, and gets the
+sums back in the order it asked. Words are asked for in the same way. A pair takes
+about four bytes on the way there and less than one back.
 """
 
 from __future__ import annotations
@@ -83,6 +83,12 @@ def word_scores(df: DataFrame, id_col: str, text_col: str, block_words: int = BL
         spark.sql(f"DROP TABLE {table}")
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different ``numbers`` in ascending order; for many, far faster than ``np.unique``."""
+    ascending = np.sort(numbers)
+    return ascending[np.diff(ascending, prepend=ascending[:1] - 1) != 0]
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Whole numbers, compressed: first the lowest bytes of all, then the next ones."""
     return zstandard.compress(np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
@@ -143,7 +149,13 @@ class _Pairs:
         mixed = self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word]
         mixed ^= mixed >> np.uint64(29)
         mixed *= np.uint64(0xBF58476D1CE4E5B9)
-        self.hashes, self.first, self.place = np.unique(mixed >> _DROPPED_BITS, return_index=True, return_inverse=True)
+        mixed >>= _DROPPED_BITS
+        order = np.argsort(mixed)
+        ascending = mixed[order]
+        new = np.append(True, ascending[1:] != ascending[:-1])
+        self.hashes, self.first = ascending[new], order[new]
+        self.place = np.empty(len(order), np.int64)
+        self.place[order] = np.cumsum(new) - 1
         self.text = np.cumsum(self.before == 0) - 1
 
 
@@ -165,7 +177,7 @@ def _ask_for_pairs(parts: int):
         for batch in small_batches(batches, 1):
             block = batch.to_pylist()[0]
             pairs = _Pairs(block)
-            different = np.unique(pairs.text * len(pairs.hashes) + pairs.place) % len(pairs.hashes)
+            different = distinct(pairs.text * len(pairs.hashes) + pairs.place) % len(pairs.hashes)
             yield from _questions(block["block"], parts, pairs.hashes, np.bincount(different)).to_batches()
 
     return run
