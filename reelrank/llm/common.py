@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 import re
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.session import work_path
+from reelrank.sources.writers import new_folder, stored
+
+__all__ = ["UNSPACED", "documents", "free_names", "new_folder", "small_batches", "stored", "tokenizer_file", "with_running_total"]
 
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese put no space between words, so
 # each character counts as a word.
@@ -28,22 +29,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path below the shared folder that no other run uses."""
-    return work_path(spark, f"{name}-{uuid.uuid4().hex}")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    Cuts the lineage: what follows starts from files that survive lost
-    executors, and never repeats the work behind them.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """``names`` with as many underscores in front as it takes for ``df`` to have none of them."""
     taken, prefix = {c.lower() for c in df.columns}, "_"
