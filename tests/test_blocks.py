@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from reelrank.operators import similarity
+from reelrank.operators.ratings import first_spans
 from reelrank.operators.shortlists import Shortlists
 
 
@@ -20,6 +21,13 @@ def test_shortlists_hold_the_best_of_all_blocks():
     assert list(zip(best.rows, best.ids, best.scores)) == expected
 
 
+def test_spans_of_first_ratings(spark):
+    rows = [(1, 1, 4.0, 5), (1, 1, 4.0, 25), (1, 1, 2.0, 20), (2, 1, 3.0, 10), (2, 2, 3.0, 30)]
+    typed = spark.createDataFrame(rows, "user_id int, movie_id bigint, rating float, ts bigint")
+    spans = {tuple(r) for r in first_spans(typed, [10, 20, 30]).collect()}
+    assert spans == {(1, 1, 4.0, 0, 0), (1, 1, 2.0, 2, 0), (2, 1, 3.0, 1, 1), (2, 2, 3.0, 3, 3)}
+
+
 def test_groups_of_movies_leave_only_their_best():
     """Made-up deviations of 30 users for 12 movies, in two groups of blocks of 4."""
     values = np.random.default_rng(1).normal(size=(30, 12))
