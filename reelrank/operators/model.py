@@ -16,6 +16,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.shortlists import Shortlists
 from reelrank.session import ensure_checkpoint_dir
 from reelrank.sources.writers import latest_version_path, mark_committed, new_version_path
 
@@ -23,10 +24,11 @@ from reelrank.sources.writers import latest_version_path, mark_committed, new_ve
 # The start values depend on it, so it never follows the cores or the data's size;
 # a log of billions of ratings wants more, set in the preset.
 BLOCKS = 10
-# Most users and movies that one task scores against each other.
-USERS_AT_ONCE, MOVIES_AT_ONCE = 2048, 4096
-# Users of a block whose scores are in memory together: 8 MB.
-SCORED_AT_ONCE = 256
+# Users and movies in a block. Each block travels once for every block that it meets,
+# so large ones keep the traffic small: 10 MB of features at rank 20.
+USERS_AT_ONCE, MOVIES_AT_ONCE = 16_384, 131_072
+# Users and movies of a block whose scores are in memory together: 4 MB.
+SCORED_AT_ONCE, OFFERED_AT_ONCE = 256, 4096
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,7 @@ def top_by_factors(model: ALSModel, wanted: DataFrame, user_blocks: int, k: int,
     offers = _packed(movies.withColumnRenamed("movie_id", "id"), movie_blocks, "movie_block", user_blocks, "user_block")
     if excluded is not None:
         own = F.struct(F.col("user_id").cast("bigint").alias("user_id"), "movie_id")
-        barred = (excluded.select(F.col("user_id").cast("bigint").alias("user_id"), "movie_id").distinct()
+        barred = (excluded.select(F.col("user_id").cast("bigint").alias("user_id"), "movie_id")
                   .select(F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).alias("user_block"),
                           F.pmod(F.xxhash64("movie_id"), F.lit(movie_blocks)).alias("movie_block"), own.alias("own"))
                   .groupBy(*pair).agg(F.collect_list("own").alias("own")))
@@ -180,32 +182,74 @@ def _packed(factors: DataFrame, blocks: int, name: str, others: int, other: str)
 
 
 def _best_of_blocks(users: pd.DataFrame, movies: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best movies of a block for each user of another.
+
+    Movies come longest features first. No score exceeds the product of both lengths,
+    so a user is done once that is below the k-th best score. Quick scores in single
+    precision find the few movies that can enter a list, and those are scored exactly.
+    """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
     if len(users) and len(movies):
-        (user_ids, factors), (movie_ids, offers) = ((side["ids"].iloc[0], side["features"].iloc[0].astype(np.float64)) for side in (users, movies))
-        factors, offers = factors.reshape(len(user_ids), -1), offers.reshape(len(movie_ids), -1)
-        by, barred = (users[c].iloc[0] if c in users else None for c in ("by", "barred"))
+        (user_ids, factors), (movie_ids, offers) = (_unpacked(side) for side in (users, movies))
+        lengths = np.linalg.norm(offers, axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        offers, lengths, offered = offers[order], lengths[order], movie_ids[order]
+        quick = offers.astype(np.float32)
+        error = (offers.shape[1] + 2) * np.finfo(np.float32).eps  # of quick scores, as a share of both lengths
+        barred = _barred_cells(users, user_ids, movie_ids, order)
         for start in range(0, len(user_ids), SCORED_AT_ONCE):
-            some, ids = factors[start:start + SCORED_AT_ONCE], user_ids[start:start + SCORED_AT_ONCE]
-            # Summed factor by factor, so that equal movies get equal scores.
-            scores = np.zeros((len(some), len(offers)))
-            for mine, theirs in zip(some.T, offers.T, strict=True):
-                scores += mine[:, None] * theirs
-            scores = scores.astype(np.float32)
-            if by is not None:
-                row, column = np.searchsorted(ids, by), np.searchsorted(movie_ids, barred)
-                met = (ids[row.clip(max=len(ids) - 1)] == by) & (movie_ids[column.clip(max=len(movie_ids) - 1)] == barred)
-                scores[row[met], column[met]] = -np.inf
-            least = np.partition(scores, -k, axis=1)[:, -k] if len(offers) > k else np.full(len(some), -np.inf, np.float32)
-            user, movie = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-            order = np.lexsort((movie, -scores[user, movie], user))
-            user, movie = user[order], movie[order]
-            top = np.arange(len(user)) - np.searchsorted(user, user) < k
-            user, movie = user[top], movie[top]
-            found.append((ids[user], movie_ids[movie], scores[user, movie]))
+            some = factors[start:start + SCORED_AT_ONCE]
+            reach = np.linalg.norm(some, axis=1)
+            best = Shortlists(len(some), k)
+            for first in range(0, len(offers), OFFERED_AT_ONCE):
+                slack = error * reach * lengths[first]
+                open_ = np.flatnonzero(reach * lengths[first] + slack >= best.least)
+                if not len(open_):
+                    break
+                part = slice(first, first + OFFERED_AT_ONCE)
+                scores = np.full((len(some), len(quick[part])), -np.inf, np.float32)
+                scores[open_] = some[open_].astype(np.float32) @ quick[part].T
+                out = barred[slice(*np.searchsorted(barred["cell"], [_cell(start, first), _cell(start, first) + 1]))]
+                scores[out["user"] - start, out["place"] - first] = -np.inf
+                user, movie = best.candidates(scores, 2 * slack)
+                # Summed factor by factor, so that equal movies get equal scores.
+                exact = np.zeros(len(user))
+                for mine, theirs in zip(some.T, offers[part].T, strict=True):
+                    exact += mine[user] * theirs[movie]
+                best.add(user, offered[part][movie], exact.astype(np.float32))
+            found.append((user_ids[start + best.rows], best.ids, best.scores))
     return pd.DataFrame({name: np.concatenate(c) for name, c in zip(["user_id", "movie_id", "score"], zip(*found), strict=True)})
 
 
+def _unpacked(side: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a block and their features, a row each."""
+    ids = side["ids"].iloc[0]
+    return ids, side["features"].iloc[0].astype(np.float64).reshape(len(ids), -1)
+
+
+def _cell(user, place):
+    """Number of the part of a block's scores that holds a user and a movie's place."""
+    return user // SCORED_AT_ONCE * (1 << 32) + place // OFFERED_AT_ONCE
+
+
+def _barred_cells(users: pd.DataFrame, user_ids: np.ndarray, movie_ids: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Places of the excluded pairs among the scores, sorted by the part that holds them."""
+    kinds = [("cell", np.int64), ("user", np.int64), ("place", np.int64)]
+    by, barred = (users[c].iloc[0] if c in users else None for c in ("by", "barred"))
+    if by is None:
+        return np.empty(0, kinds)
+    row, column = np.searchsorted(user_ids, by), np.searchsorted(movie_ids, barred)
+    met = (user_ids[row.clip(max=len(user_ids) - 1)] == by) & (movie_ids[column.clip(max=len(movie_ids) - 1)] == barred)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    row, column = row[met], place[column[met]]
+    cell = _cell(row, column)
+    by_cell = np.argsort(cell, kind="stable")
+    cells = np.empty(len(cell), kinds)
+    cells["cell"], cells["user"], cells["place"] = cell[by_cell], row[by_cell], column[by_cell]
+    return cells
+
+
 def as_lists(ranked: DataFrame) -> DataFrame:
     """One row for each user of ``top_movies``: user_id and its recommendations in order."""
     entry = F.struct("rank", F.col("movie_id").cast("int").alias("movie_id"), "score")
