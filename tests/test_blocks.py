@@ -10,6 +10,7 @@ from reelrank.operators import model as M
 from reelrank.operators import similarity
 from reelrank.operators.ratings import first_spans
 from reelrank.operators.shortlists import Shortlists
+from reelrank.plans import experiment
 
 
 def test_shortlists_hold_the_best_of_all_blocks():
@@ -50,6 +51,18 @@ def test_features_travel_few_times():
     assert 80 * (users * (1 + movies // M.MOVIES_AT_ONCE) + movies * (1 + users // M.USERS_AT_ONCE)) < 10e9
 
 
+def test_scored_pairs_carry_no_features(spark):
+    data = spark.createDataFrame([(u, m, float(1 + (u + m) % 5)) for u in range(1, 21) for m in range(1, 16)], "user_id int, movie_id bigint, rating float")
+    scored = M.predict(M.train_als(data, M.AlsPreset(3, 2, 0.1)), data)
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert scored.columns == [*data.columns, "prediction"] and scored.count() == 300
+
+
+def test_parts_are_read_from_files(spark, sf001):
+    train, test = experiment.split(spark, sf001)
+    assert train.inputFiles() and set(train.inputFiles()) == set(test.inputFiles())
+
+
 def test_spans_of_first_ratings(spark):
     rows = [(1, 1, 4.0, 5), (1, 1, 4.0, 25), (1, 1, 2.0, 20), (2, 1, 3.0, 10), (2, 2, 3.0, 30)]
     typed = spark.createDataFrame(rows, "user_id int, movie_id bigint, rating float, ts bigint")
