@@ -89,9 +89,25 @@ def distinct(numbers: np.ndarray) -> np.ndarray:
     return ascending[np.diff(ascending, prepend=ascending[:1] - 1) != 0]
 
 
+def _numbered(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ``numbers`` in ascending order, where one of each stands, and every
+    number's place among them. Takes half the memory of ``np.unique``."""
+    order = np.argsort(numbers)
+    ascending = numbers[order]
+    new = np.append(True, ascending[1:] != ascending[:-1])
+    different = ascending[new]
+    del ascending
+    first = order[new]
+    place = np.empty(len(order), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return different, first, place
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Whole numbers, compressed: first the lowest bytes of all, then the next ones."""
-    return zstandard.compress(np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+    rows = numbers.astype(np.uint64, copy=False).view(np.uint8).reshape(-1, 8)
+    packer = zstandard.ZstdCompressor(level=1).compressobj(size=rows.size)
+    return b"".join([*(packer.compress(np.ascontiguousarray(plane)) for plane in rows.T), packer.flush()])
 
 
 def _unpacked(data: bytes) -> np.ndarray:
@@ -128,12 +144,16 @@ def _blocks(most_words: int):
 def _block(id_type: pa.DataType, ids: list, keys: list, texts: list[np.ndarray]) -> pa.RecordBatch:
     end = np.zeros(1, np.uint64)
     row = np.concatenate([end, *(part for text in texts for part in (text, end))])
-    words, place, times = np.unique(row, return_inverse=True, return_counts=True)
-    rank = np.empty(len(words), np.int64)  # common words get small numbers, which pack well
+    texts.clear()  # a block is large, so that it shouldn't be held twice
+    size = len(row)
+    words, _, place = _numbered(row)
+    del row
+    times = np.bincount(place)
+    rank = np.empty(len(words), np.int32)  # common words get small numbers, which pack well
     rank[np.argsort(-times, kind="stable")] = np.arange(len(words))
     return pa.RecordBatch.from_pydict({
         "block": pa.array([uuid.uuid4().int >> 65], pa.int64()), "ids": pa.array([ids], pa.list_(id_type)),
-        "keys": pa.array([keys], pa.list_(pa.int64())), "size": pa.array([len(row)], pa.int64()),
+        "keys": pa.array([keys], pa.list_(pa.int64())), "size": pa.array([size], pa.int64()),
         "words": [_packed(_gaps(words))], "times": [_packed(times)], "places": [_packed(rank[place])]})
 
 
@@ -143,20 +163,17 @@ class _Pairs:
 
     def __init__(self, block: dict):
         self.words = np.cumsum(_unpacked(block["words"]), dtype=np.uint64)
-        by_rank = np.argsort(-_unpacked(block["times"]).astype(np.int64), kind="stable")
+        by_rank = np.argsort(-_unpacked(block["times"]).astype(np.int64), kind="stable").astype(np.int32)
         row = by_rank[_unpacked(block["places"]).view(np.int64)]
         self.before, self.word = row[:-1], row[1:]
-        mixed = self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word]
+        mixed = self.words[self.before]
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed += self.words[self.word]
         mixed ^= mixed >> np.uint64(29)
         mixed *= np.uint64(0xBF58476D1CE4E5B9)
         mixed >>= _DROPPED_BITS
-        order = np.argsort(mixed)
-        ascending = mixed[order]
-        new = np.append(True, ascending[1:] != ascending[:-1])
-        self.hashes, self.first = ascending[new], order[new]
-        self.place = np.empty(len(order), np.int64)
-        self.place[order] = np.cumsum(new) - 1
-        self.text = np.cumsum(self.before == 0) - 1
+        self.hashes, self.first, self.place = _numbered(mixed)
+        self.text = np.cumsum(self.before == 0, dtype=np.int32) - 1
 
 
 def _asked(n_values: int) -> str:
@@ -177,7 +194,7 @@ def _ask_for_pairs(parts: int):
         for batch in small_batches(batches, 1):
             block = batch.to_pylist()[0]
             pairs = _Pairs(block)
-            different = distinct(pairs.text * len(pairs.hashes) + pairs.place) % len(pairs.hashes)
+            different = distinct(pairs.text * np.int64(len(pairs.hashes)) + pairs.place) % len(pairs.hashes)
             yield from _questions(block["block"], parts, pairs.hashes, np.bincount(different)).to_batches()
 
     return run

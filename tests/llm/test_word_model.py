@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.llm import word_model
@@ -60,3 +62,21 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
 def test_case_and_punctuation_do_not_count():
     assert word_model.word_hashes("The cat, the-cat").tolist() == word_model.word_hashes("the cat the cat").tolist()
     assert len(word_model.word_hashes("猫が好き")) == 4 and len(word_model.word_hashes(None)) == 0
+
+
+def test_blocks_take_few_bytes_a_word():
+    """Several tasks hold a block of millions of words at once."""
+    rng, size = np.random.default_rng(6), 1 << 18
+    texts = list(rng.integers(1, 1 << 17, size).astype(np.uint64).reshape(-1, 1024))
+    tracemalloc.start()
+    try:
+        block = word_model._block(pa.int64(), list(range(len(texts))), list(range(len(texts))), texts).to_pylist()[0]
+        packing = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        word_model._Pairs(block)
+        pairing = tracemalloc.get_traced_memory()[1] - before
+    finally:
+        tracemalloc.stop()
+    assert packing < 50 * size
+    assert pairing < 55 * size
